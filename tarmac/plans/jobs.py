@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
-from tarmac.operators import models, profiling, sampling, stats
+from tarmac.operators import models, profiling, sampling, stats, tuning
 from tarmac.operators.cleaning import retention_report as _retention
 from tarmac.plans.study import (
     reference_table,
@@ -359,3 +359,149 @@ def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     fm = models.fit_factorization_machine(training_rows(component_split(spark, folder)))
     rows += models.fm_summary("factorization_machine", fm.stages[-1])
     return spark.createDataFrame(rows, "model string, attribute string, value double")
+
+
+# ------------------------------------------------------- tuning and comparison
+
+
+def _cv_job(spark, folder, family, set_name, parallelism, columns):
+    split = persisted_split(spark, folder)
+    grid, make = tuning.FAMILIES[family]
+    rows = tuning.cross_validate(training_rows(split), set_name, grid, make, parallelism=parallelism)
+    return spark.createDataFrame([tuple(r[c] for c in [n for n, _ in columns]) for r in rows],
+                                 ", ".join(f"{n} {t}" for n, t in columns))
+
+
+def cv_linear(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+    """3-fold cross-validation of penalized linear regression over eight grid points."""
+    cols = [("reg_param", "double"), ("intercept", "boolean"), ("alpha", "double"),
+            ("avg_rmse", "double"), ("chosen", "boolean")]
+    return _cv_job(spark, folder, "LR", set_name, parallelism, cols)
+
+
+def cv_decision_tree(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+    """3-fold cross-validation of a regression tree over depth and bins."""
+    cols = [("max_depth", "int"), ("max_bins", "int"), ("avg_rmse", "double"), ("chosen", "boolean")]
+    return _cv_job(spark, folder, "DT", set_name, parallelism, cols)
+
+
+def cv_gradient_boosting(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+    """3-fold cross-validation of gradient-boosted trees over depth and bins."""
+    cols = [("max_depth", "int"), ("max_bins", "int"), ("avg_rmse", "double"), ("chosen", "boolean")]
+    return _cv_job(spark, folder, "GBR", set_name, parallelism, cols)
+
+
+def cv_random_forest(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+    """3-fold cross-validation of a random forest over depth, bins and tree count."""
+    cols = [("max_depth", "int"), ("max_bins", "int"), ("num_trees", "int"), ("avg_rmse", "double"),
+            ("chosen", "boolean")]
+    return _cv_job(spark, folder, "RF", set_name, parallelism, cols)
+
+
+def holdout_tuning(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+    """Linear regression tuned on one 75/25 validation split of the training rows."""
+    split = persisted_split(spark, folder)
+    rows = tuning.holdout_validate(training_rows(split), set_name, parallelism=parallelism)
+    names = ["reg_param", "intercept", "alpha", "max_iter", "validation_rmse", "chosen"]
+    return spark.createDataFrame(
+        [tuple(r[n] for n in names) for r in rows],
+        "reg_param double, intercept boolean, alpha double, max_iter int, validation_rmse double, chosen boolean",
+    )
+
+
+def _comparison(spark, split, sets, models_, parallelism):
+    rows = tuning.compare_models(training_rows(split), test_rows(split), feat.resolve_sets(sets),
+                                 tuning.resolve_models(models_), parallelism)
+    return spark.createDataFrame([tuple(r[c] for c in ("feature_set", "model", "r2", "mae", "rmse")) for r in rows],
+                                 tuning.COMPARISON_SCHEMA)
+
+
+def compare_models(spark: SparkSession, folder: str, sets: str | list[str] = "all",
+                   models_: str | list[str] = "all", parallelism: int = 4) -> DataFrame:
+    """Every family tuned on every feature set, refitted and scored on test rows."""
+    return _comparison(spark, persisted_split(spark, folder), sets, models_, parallelism)
+
+
+def best_model(spark: SparkSession, folder: str, sets: str | list[str] = "all",
+               models_: str | list[str] = "all", parallelism: int = 4) -> DataFrame:
+    """The compared model and feature set with the highest test R-squared."""
+    return tuning.best_model(compare_models(spark, folder, sets, models_, parallelism))
+
+
+def metric_pivot(spark: SparkSession, folder: str, sets: str | list[str] = "all",
+                 models_: str | list[str] = "all", parallelism: int = 4) -> DataFrame:
+    """Comparison results laid out as feature set by model tables."""
+    return tuning.metric_pivot(compare_models(spark, folder, sets, models_, parallelism))
+
+
+# Feature sets of the plain least-squares scan, route sets included.
+SCAN_SETS = ["X1", "X2", "N3", "N4", "N5", "N6"]
+
+
+def linear_feature_set_scan(spark: SparkSession, folder: str, sets: list[str] = tuple(SCAN_SETS)) -> DataFrame:
+    """Exact least squares on each feature set (route sets included), scored on test rows."""
+    from tarmac.operators.fixed_effects import absorbed_ols_metrics
+    split = persisted_split(spark, folder)
+    train, test = training_rows(split), test_rows(split)
+    parts = [
+        absorbed_ols_metrics(train, test, feat.feature_set(s)).select(
+            F.lit(s).alias("feature_set"), F.col("n").alias("n_test"), "r2", "mae", "rmse")
+        for s in sets
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ------------------------------------------------------------------ the run
+
+
+def run_experiment(spark: SparkSession, folder: str, model: str = "linear_regression", variables: str = "X1",
+                   split_size_train: int = 75, dataset_size: int = 0, view: bool = False,
+                   dataset: str = "2004.csv", parallelism: int = 4) -> DataFrame:
+    """The whole delay study from raw lines: guard, clean, split, tune, compare.
+
+    With ``view`` the exploration tables are also written to the work folder.
+    """
+    from tarmac.storage import write_table
+    profiling.require_inputs(profiling.input_guard(typed_flights(spark, folder), dataset, dataset_size))
+    split = persisted_split(spark, folder, split_size_train, size=dataset_size)
+    results = _comparison(spark, split, variables, model, parallelism)
+    if view:
+        write_table(_exploration(spark, folder, results if model == "all" else None), "exploration")
+    return results
+
+
+def _exploration(spark, folder, comparison):
+    clean = clean_table(spark, folder)
+    parts = [
+        stats.label_correlation(clean).select(F.lit("label_correlation").alias("output"),
+                                              F.col("column").alias("row"), F.lit("r").alias("name"),
+                                              F.col("r").alias("value")),
+        stats.pearson_matrix(sampling.fraction_sample(clean, 0.1, 42)).select(
+            F.lit("sample_correlation_matrix").alias("output"), F.col("col_a").alias("row"),
+            F.col("col_b").alias("name"), F.col("r").alias("value")),
+    ]
+    lines = stats.trend_lines(clean)
+    for m in ("n", "slope", "intercept", "slope_se", "intercept_se", "r2"):
+        parts.append(lines.select(F.lit("trend_lines").alias("output"), F.col("y").alias("row"),
+                                  F.lit(m).alias("name"), F.col(m).cast("double").alias("value")))
+    if comparison is not None:
+        pivot = tuning.metric_pivot(comparison)
+        for m in tuning.MODEL_ORDER:
+            parts.append(pivot.select(F.concat(F.lit("metric_"), F.col("metric")).alias("output"),
+                                      F.col("feature_set").alias("row"), F.lit(m).alias("name"),
+                                      F.col(m).alias("value")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def explore_flights(spark: SparkSession, folder: str, model: str = "linear_regression") -> DataFrame:
+    """Exploration outputs as one long table ``output, row, name, value``: label
+    correlations, the sampled correlation matrix, trend lines and, when every
+    model family is compared, the metric tables."""
+    comparison = compare_models(spark, folder, "all", "all") if model == "all" else None
+    return _exploration(spark, folder, comparison)
