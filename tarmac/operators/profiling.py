@@ -40,13 +40,19 @@ def _missing(field: T.StructField, markers: list[str]):
 def null_profile(raw: DataFrame, markers: list[str] = ("NA",)) -> DataFrame:
     """Missing values per column in one pass: null, a text marker (after
     trimming, case-sensitive) or a floating NaN. ``column, n_missing, n_rows, share``."""
+    return unpivot_counts(null_counts(raw, markers), raw.columns)
+
+
+def null_counts(raw: DataFrame, markers: list[str] = ("NA",)) -> DataFrame:
+    """One row ``_n, _m0, _m1, ...``: the row count and the missing count of each column.
+
+    A plain aggregation, so it also runs as a stateful streaming aggregation.
+    """
     markers = list(markers)
-    fields = raw.schema.fields
-    agg = raw.agg(
+    return raw.agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(_missing(f, markers)).alias(f"_m{i}") for i, f in enumerate(fields)],
+        *[F.count_if(_missing(f, markers)).alias(f"_m{i}") for i, f in enumerate(raw.schema.fields)],
     )
-    return unpivot_counts(agg, [f.name for f in fields])
 
 
 def unpivot_counts(agg: DataFrame, names: list[str]) -> DataFrame:
