@@ -312,6 +312,13 @@ STREAM_SCORE_FLIGHTS_SQL = (
     "AS abs_pct_error FROM s, e"
 )
 
+_PARTS = [f"CASE WHEN {_daypart('DepTime')} = {k} THEN 1.0 ELSE 0.0 END AS s{3 + k}" for k in range(4)] + [
+    f"CASE WHEN {_daypart('CRSArrTime')} = {k} THEN 1.0 ELSE 0.0 END AS s{7 + k}" for k in range(4)]
+EXPORT_FEATURES_SQL = (
+    "SELECT src_file, src_line, CAST(DepDelay AS DOUBLE) AS s0, CAST(TaxiOut AS DOUBLE) AS s1, Speed AS s2, "
+    + ", ".join(_PARTS) + f" FROM ({CLEAN_FLIGHTS_SQL}) c WHERE Speed IS NOT NULL"
+)
+
 # Query name -> SQL stating its result with default parameters.
 BY_QUERY = {
     "load_raw_flights": LOAD_RAW_FLIGHTS_SQL,
@@ -353,4 +360,5 @@ BY_QUERY = {
     "linear_summary": LINEAR_SUMMARY_SQL,
     "x1_linear_baseline": X1_LINEAR_BASELINE_SQL,
     "stream_score_flights": STREAM_SCORE_FLIGHTS_SQL,
+    "export_features": EXPORT_FEATURES_SQL,
 }

@@ -505,3 +505,11 @@ def explore_flights(spark: SparkSession, folder: str, model: str = "linear_regre
     model family is compared, the metric tables."""
     comparison = compare_models(spark, folder, "all", "all") if model == "all" else None
     return _exploration(spark, folder, comparison)
+
+
+def export_features(spark: SparkSession, folder: str, set_name: str = "X5", scaled: bool = False,
+                    path: str | None = None) -> DataFrame:
+    """Assembled feature vectors of all clean rows written as CSV, read back."""
+    from tarmac.plans.export import export_features as _export
+    from tarmac.storage import new_path
+    return _export(clean_table(spark, folder), path or new_path(spark, "features_csv"), set_name, scaled)
