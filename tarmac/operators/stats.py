@@ -53,28 +53,57 @@ def label_correlation(clean: DataFrame, label: str = "ArrDelay", columns: list[s
 
 
 def pearson_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
-    """Pearson r for every ordered pair of columns, diagonal included, in one pass."""
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    aggs = []
-    for i, j in pairs:
-        a, b = columns[i], columns[j]
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"n_{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-        ]
-    row = clean.agg(*aggs)
+    """Pearson r for every ordered pair of columns, diagonal included.
+
+    Each pair uses the rows where both columns are present. One pass groups
+    rows by their pattern of nulls and sums deviations from the column means
+    and their pairwise products (plain sums, cheap to aggregate); the few
+    pattern rows are then combined per pair. A first, cheap pass computes the
+    means, so the sums are centred and keep their precision.
+    """
+    cols = list(columns)
+    k = len(cols)
+    means = clean.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    dev = [F.coalesce(F.col(c).cast("double") - F.lit(float(means[f"m{i}"] or 0.0)), F.lit(0.0)) for i, c in enumerate(cols)]
+    mask = F.lit(0)
+    for i, c in enumerate(cols):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    projected = clean.select(mask.alias("_mask"), *[d.alias(f"d{i}") for i, d in enumerate(dev)])
+    sums = [F.count(F.lit(1)).alias("n")] + [F.sum(f"d{i}").alias(f"s{i}") for i in range(k)]
+    sums += [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"q{i}_{j}") for i in range(k) for j in range(i, k)]
+    by_mask = projected.groupBy("_mask").agg(*sums)
     entries = []
-    for i, j in pairs:
-        a, b = columns[i], columns[j]
-        n = F.col(f"n_{i}_{j}")
-        r = F.when(n >= 2, _pearson(a, b, F.col(f"sxx_{i}_{j}"), F.col(f"syy_{i}_{j}"), F.col(f"sxy_{i}_{j}")))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r"), n.cast("bigint").alias("n")))
-        if i != j:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r"), n.cast("bigint").alias("n")))
-    return row.select(F.inline(F.array(*entries)))
+    for i in range(k):
+        for j in range(i, k):
+            both = (F.col("_mask").bitwiseAND(F.lit((1 << i) | (1 << j)))) == 0
+            entries.append(F.when(both, F.struct(
+                F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("n").alias("n"),
+                F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
+                F.col(f"q{i}_{i}").alias("qaa"), F.col(f"q{j}_{j}").alias("qbb"), F.col(f"q{i}_{j}").alias("qab"),
+            )))
+    per_pair = (
+        by_mask.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+        .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "qaa", "qbb", "qab")])
+    )
+    n = F.col("n")
+    sxx = F.col("qaa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("qbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("qab") - F.col("sa") * F.col("sb") / n
+    r = F.when(
+        n >= 2,
+        F.when(F.col("i") == F.col("j"), F.when(sxx > 0, F.lit(1.0))).otherwise(
+            F.when((sxx > 0) & (syy > 0), _clamp(sxy / (F.sqrt(sxx) * F.sqrt(syy))))),
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    half = per_pair.select("i", "j", r.alias("r"), n.cast("bigint").alias("n"))
+    catalog = clean.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(k) for j in range(i, k)
+    ])))
+    full = catalog.join(F.broadcast(half), ["i", "j"], "left").select(
+        "i", "j", "r", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    both_ways = full.unionByName(full.where(F.col("i") != F.col("j")).select(
+        F.col("j").alias("i"), F.col("i").alias("j"), "r", "n"))
+    return both_ways.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"), "r", "n")
 
 
 def spearman_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:

@@ -23,7 +23,20 @@ def flights_path(folder: str) -> str:
 
 def raw_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered lines as stored, with the declared schema."""
-    return read_flights(spark, flights_path(folder))
+    return spread(read_flights(spark, flights_path(folder)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core when a scan yields fewer partitions than the cluster has.
+
+    A few large Parquet row groups can give fewer read tasks than cores, which
+    leaves executors idle for the CPU-heavy parse and aggregations. Large
+    inputs already have many partitions and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def typed_flights(spark: SparkSession, folder: str) -> DataFrame:
