@@ -164,7 +164,7 @@ class OneHotFit:
 def fit_one_hot(train: DataFrame) -> OneHotFit:
     """Widths from training rows: largest value + 1 for Month and DayOfWeek,
     4 for day parts, the number of training routes for the route vector."""
-    routes = route_index(train).select("OrigDest", "IndOrigDest")
+    routes = route_index(train).select("OrigDest", "IndOrigDest").persist()
     stats = train.agg(
         F.max("Month").alias("m"), F.max("DayOfWeek").alias("d"),
         F.countDistinct("OrigDest").alias("r"),

@@ -58,8 +58,35 @@ def absorbed_ols_metrics(train: DataFrame, test: DataFrame, columns: list[str])
     fit = fit_one_hot(train)
     tr = apply_one_hot(train, fit, drop_unseen_routes=True).where(F.col(LABEL).isNotNull())
     te = apply_one_hot(test, fit, drop_unseen_routes=True)
-    design = design_columns(columns, fit.widths)
-    used = [c for c in columns if c not in fit.widths]
+    return _fit_encoded(tr, te, columns, fit.widths)
+
+
+def absorbed_ols_scan(train: DataFrame, test: DataFrame, sets: dict[str, list[str]]) -> list[dict]:
+    """:func:`absorbed_ols_metrics` for several predictor lists sharing one encoding.
+
+    The one-hot state is fitted once and the encoded training and test rows
+    are cached for the scan, then released. Returns one metrics dict per set.
+    """
+    from pyspark import StorageLevel
+    fit = fit_one_hot(train)
+    tr = apply_one_hot(train, fit, drop_unseen_routes=True).where(F.col(LABEL).isNotNull())
+    te = apply_one_hot(test, fit, drop_unseen_routes=True)
+    tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
+    te = te.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = []
+        for name, columns in sets.items():
+            row = _fit_encoded(tr, te, columns, fit.widths).first().asDict()
+            out.append({"feature_set": name, **row})
+        return out
+    finally:
+        tr.unpersist()
+        te.unpersist()
+
+
+def _fit_encoded(tr: DataFrame, te: DataFrame, columns: list[str], widths: dict) -> DataFrame:
+    design = design_columns(columns, widths)
+    used = [c for c in columns if c not in widths]
     tr = tr.dropna(subset=used)
     te = te.dropna(subset=used)
     group = "OrigDest" if "HotIndOrigDest" in columns else None
@@ -69,27 +96,48 @@ def absorbed_ols_metrics(train: DataFrame, test: DataFrame, columns: list[str])
     te = te.select(F.col(LABEL).alias(LABEL), *[e.alias(n) for n, e in design],
                    (F.col(group) if group else F.lit(0)).alias("_g"))
     means = tr.groupBy("_g").agg(F.avg("_y").alias("_my"), *[F.avg(n).alias(f"_m_{n}") for n in names])
-    centred = join_small(tr, means, "_g", max_rows=2_000_000)
-    dev = {n: F.col(n) - F.col(f"_m_{n}") for n in names}
-    dy = F.col("_y") - F.col("_my")
-    sums = []
-    for i, a in enumerate(names):
-        sums.append(F.sum(dev[a] * dy).alias(f"xy_{i}"))
-        for j in range(i, len(names)):
-            sums.append(F.sum(dev[a] * dev[names[j]]).alias(f"xx_{i}_{j}"))
+    means = means.persist()
+    centred = join_small(tr, means, "_g", max_rows=2_000_000).select(
+        (F.col("_y") - F.col("_my")).alias("_dy"), *[(F.col(n) - F.col(f"_m_{n}")).alias(n) for n in names]
+    )
     p = len(names)
     beta = np.zeros(p)
     if p:
-        row = centred.agg(*sums).first()
-        xtx = np.zeros((p, p))
-        xty = np.zeros(p)
-        for i in range(p):
-            xty[i] = row[f"xy_{i}"] or 0.0
-            for j in range(i, p):
-                xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
-        beta = solve_normal(xtx, xty)
+        g = gram(centred, names + ["_dy"])
+        beta = solve_normal(g[:p, :p], g[:p, p])
     scored = join_small(te, means, "_g", max_rows=2_000_000)
     pred = F.col("_my")
     for b, n in zip(beta, names):
         pred = pred + F.lit(float(b)) * (F.col(n) - F.col(f"_m_{n}"))
-    return regression_metrics(scored.select(LABEL, pred.alias("prediction")))
+    metrics = regression_metrics(scored.select(LABEL, pred.alias("prediction")))
+    result = metrics.first()
+    means.unpersist()
+    return metrics.sparkSession.createDataFrame([result], metrics.schema)
+
+
+def gram(df: DataFrame, columns: list[str]) -> np.ndarray:
+    """``X'X`` of the numeric ``columns`` in one pass.
+
+    Each task multiplies its rows' matrix with NumPy and emits the p x p
+    partial sums; Spark adds the partials per cell, so the driver only
+    receives p x p numbers however many rows there are.
+    """
+    import pandas as pd
+
+    p = len(columns)
+
+    def partial(batches):
+        acc = np.zeros((p, p))
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float)
+            acc += x.T @ x
+        yield pd.DataFrame({"i": np.repeat(np.arange(p), p), "j": np.tile(np.arange(p), p), "v": acc.ravel()})
+
+    cells = (
+        df.select(*columns).mapInPandas(partial, "i int, j int, v double")
+        .groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
+    )
+    out = np.zeros((p, p))
+    for c in cells:
+        out[c["i"], c["j"]] = c["v"]
+    return out

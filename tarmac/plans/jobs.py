@@ -440,18 +440,13 @@ SCAN_SETS = ["X1", "X2", "N3", "N4", "N5", "N6"]
 
 def linear_feature_set_scan(spark: SparkSession, folder: str, sets: list[str] = tuple(SCAN_SETS)) -> DataFrame:
     """Exact least squares on each feature set (route sets included), scored on test rows."""
-    from tarmac.operators.fixed_effects import absorbed_ols_metrics
+    from tarmac.operators.fixed_effects import absorbed_ols_scan
     split = persisted_split(spark, folder)
-    train, test = training_rows(split), test_rows(split)
-    parts = [
-        absorbed_ols_metrics(train, test, feat.feature_set(s)).select(
-            F.lit(s).alias("feature_set"), F.col("n").alias("n_test"), "r2", "mae", "rmse")
-        for s in sets
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = absorbed_ols_scan(training_rows(split), test_rows(split), {s: feat.feature_set(s) for s in sets})
+    return spark.createDataFrame(
+        [(r["feature_set"], r["n"], r["r2"], r["mae"], r["rmse"]) for r in rows],
+        "feature_set string, n_test bigint, r2 double, mae double, rmse double",
+    )
 
 
 # ------------------------------------------------------------------ the run
