@@ -115,14 +115,18 @@ def origin_distance_profile(typed: DataFrame) -> DataFrame:
 
 
 def approx_distinct_counts(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column, one pass."""
+    """HyperLogLog++ estimates of distinct non-null values per column, in one pass.
+
+    Rows are unpivoted to ``(column, value as text)`` and one sketch is kept
+    per column, so the aggregation buffer stays one sketch wide.
+    """
     names = [c for c in clean.columns if c not in ("src_file", "src_line")]
-    agg = clean.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(names)])
     entries = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("bigint").alias("n_distinct"))
-        for i, c in enumerate(names)
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in names
     ])
-    return agg.select(F.inline(entries))
+    long = clean.select(F.inline(entries))
+    counted = long.groupBy("column").agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct"))
+    return counted
 
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]

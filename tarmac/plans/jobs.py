@@ -372,33 +372,33 @@ def _cv_job(spark, folder, family, set_name, parallelism, columns):
                                  ", ".join(f"{n} {t}" for n, t in columns))
 
 
-def cv_linear(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+def cv_linear(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int | None = None) -> DataFrame:
     """3-fold cross-validation of penalized linear regression over eight grid points."""
     cols = [("reg_param", "double"), ("intercept", "boolean"), ("alpha", "double"),
             ("avg_rmse", "double"), ("chosen", "boolean")]
     return _cv_job(spark, folder, "LR", set_name, parallelism, cols)
 
 
-def cv_decision_tree(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+def cv_decision_tree(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int | None = None) -> DataFrame:
     """3-fold cross-validation of a regression tree over depth and bins."""
     cols = [("max_depth", "int"), ("max_bins", "int"), ("avg_rmse", "double"), ("chosen", "boolean")]
     return _cv_job(spark, folder, "DT", set_name, parallelism, cols)
 
 
-def cv_gradient_boosting(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+def cv_gradient_boosting(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int | None = None) -> DataFrame:
     """3-fold cross-validation of gradient-boosted trees over depth and bins."""
     cols = [("max_depth", "int"), ("max_bins", "int"), ("avg_rmse", "double"), ("chosen", "boolean")]
     return _cv_job(spark, folder, "GBR", set_name, parallelism, cols)
 
 
-def cv_random_forest(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+def cv_random_forest(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int | None = None) -> DataFrame:
     """3-fold cross-validation of a random forest over depth, bins and tree count."""
     cols = [("max_depth", "int"), ("max_bins", "int"), ("num_trees", "int"), ("avg_rmse", "double"),
             ("chosen", "boolean")]
     return _cv_job(spark, folder, "RF", set_name, parallelism, cols)
 
 
-def holdout_tuning(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int = 4) -> DataFrame:
+def holdout_tuning(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int | None = None) -> DataFrame:
     """Linear regression tuned on one 75/25 validation split of the training rows."""
     split = persisted_split(spark, folder)
     rows = tuning.holdout_validate(training_rows(split), set_name, parallelism=parallelism)
@@ -416,22 +416,47 @@ def _comparison(spark, split, sets, models_, parallelism):
                                  tuning.COMPARISON_SCHEMA)
 
 
+def comparison_table(spark: SparkSession, folder: str, sets="all", models_="all",
+                     parallelism: int | None = None) -> DataFrame:
+    """The model comparison as a table in the work folder, computed once per input.
+
+    The table's name is derived from the flights files, their row count and
+    the parameters, so the best-model and metric reports of one comparison
+    read it instead of tuning every family again.
+    """
+    import hashlib
+    from pyspark.errors import AnalysisException
+    from tarmac.plans.study import flights_path
+    from tarmac.storage import work_dir
+    flights = spark.read.parquet(flights_path(folder))
+    key = repr((sorted(flights.inputFiles()), flights.count(), feat.resolve_sets(sets),
+                tuning.resolve_models(models_)))
+    path = f"{work_dir(spark)}/tarmac/comparison-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    try:
+        return spark.read.schema(tuning.COMPARISON_SCHEMA).parquet(path)
+    except AnalysisException:
+        pass
+    result = _comparison(spark, persisted_split(spark, folder), sets, models_, parallelism)
+    result.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(tuning.COMPARISON_SCHEMA).parquet(path)
+
+
 def compare_models(spark: SparkSession, folder: str, sets: str | list[str] = "all",
-                   models_: str | list[str] = "all", parallelism: int = 4) -> DataFrame:
+                   models_: str | list[str] = "all", parallelism: int | None = None) -> DataFrame:
     """Every family tuned on every feature set, refitted and scored on test rows."""
-    return _comparison(spark, persisted_split(spark, folder), sets, models_, parallelism)
+    return comparison_table(spark, folder, sets, models_, parallelism)
 
 
 def best_model(spark: SparkSession, folder: str, sets: str | list[str] = "all",
-               models_: str | list[str] = "all", parallelism: int = 4) -> DataFrame:
+               models_: str | list[str] = "all", parallelism: int | None = None) -> DataFrame:
     """The compared model and feature set with the highest test R-squared."""
-    return tuning.best_model(compare_models(spark, folder, sets, models_, parallelism))
+    return tuning.best_model(comparison_table(spark, folder, sets, models_, parallelism))
 
 
 def metric_pivot(spark: SparkSession, folder: str, sets: str | list[str] = "all",
-                 models_: str | list[str] = "all", parallelism: int = 4) -> DataFrame:
+                 models_: str | list[str] = "all", parallelism: int | None = None) -> DataFrame:
     """Comparison results laid out as feature set by model tables."""
-    return tuning.metric_pivot(compare_models(spark, folder, sets, models_, parallelism))
+    return tuning.metric_pivot(comparison_table(spark, folder, sets, models_, parallelism))
 
 
 # Feature sets of the plain least-squares scan, route sets included.
@@ -454,7 +479,7 @@ def linear_feature_set_scan(spark: SparkSession, folder: str, sets: list[str] =
 
 def run_experiment(spark: SparkSession, folder: str, model: str = "linear_regression", variables: str = "X1",
                    split_size_train: int = 75, dataset_size: int = 0, view: bool = False,
-                   dataset: str = "2004.csv", parallelism: int = 4) -> DataFrame:
+                   dataset: str = "2004.csv", parallelism: int | None = None) -> DataFrame:
     """The whole delay study from raw lines: guard, clean, split, tune, compare.
 
     With ``view`` the exploration tables are also written to the work folder.
@@ -498,7 +523,7 @@ def explore_flights(spark: SparkSession, folder: str, model: str = "linear_regre
     """Exploration outputs as one long table ``output, row, name, value``: label
     correlations, the sampled correlation matrix, trend lines and, when every
     model family is compared, the metric tables."""
-    comparison = compare_models(spark, folder, "all", "all") if model == "all" else None
+    comparison = comparison_table(spark, folder, "all", "all") if model == "all" else None
     return _exploration(spark, folder, comparison)
 
 
