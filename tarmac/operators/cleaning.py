@@ -77,11 +77,18 @@ def clean_flights(typed: DataFrame) -> DataFrame:
     route) and ``Speed`` (miles per scheduled minute; null when the scheduled
     duration is 0, and that row stays). One row per surviving input row.
     """
+    return clean_flights_keeping(typed, [])
+
+
+def clean_flights_keeping(typed: DataFrame, extra: list[str]) -> DataFrame:
+    """:func:`clean_flights` with some typed columns (such as Origin, Dest) kept as they are."""
     kept = flown(typed).dropna(how="any", subset=REQUIRED_COLUMNS)
+    more = [F.col(c) for c in extra if c not in CLEAN_INT_COLUMNS]
     return kept.select(
         *[F.col(c) for c in CLEAN_INT_COLUMNS],
         route_key().alias("OrigDest"),
         scheduled_speed().alias("Speed"),
+        *more,
         F.col("src_file"),
         F.col("src_line"),
     )

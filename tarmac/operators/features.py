@@ -90,7 +90,8 @@ def resolve_sets(selection: str | list[str]) -> list[str]:
     if isinstance(selection, str):
         if selection in SET_SELECTIONS:
             return list(SET_SELECTIONS[selection])
-        return [feature_set(selection) and selection]
+        feature_set(selection)
+        return [selection]
     return list(selection)
 
 

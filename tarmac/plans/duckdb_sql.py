@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from tarmac.functions.columns import key_hash32_sql
 from tarmac.operators.cleaning import (
     CLEAN_FLIGHTS_SQL,
     CLEAN_INT_COLUMNS,
@@ -41,10 +40,6 @@ def _union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-LOAD_RAW_FLIGHTS_SQL = TYPED_FLIGHTS_SQL
-CLEAN_FLIGHTS_ORACLE_SQL = CLEAN_FLIGHTS_SQL
-RETENTION_ORACLE_SQL = RETENTION_REPORT_SQL
-
 INPUT_GUARD_SQL = (
     "SELECT '2004.csv' AS dataset, CAST(0 AS BIGINT) AS requested, n_raw, n_clean, true AS name_ok, "
     "n_raw >= 0 AS size_ok, n_raw >= 0 AS ok FROM ("
@@ -321,10 +316,10 @@ EXPORT_FEATURES_SQL = (
 
 # Query name -> SQL stating its result with default parameters.
 BY_QUERY = {
-    "load_raw_flights": LOAD_RAW_FLIGHTS_SQL,
-    "clean_flights": CLEAN_FLIGHTS_ORACLE_SQL,
-    "incremental_clean_flights": CLEAN_FLIGHTS_ORACLE_SQL,
-    "retention_report": RETENTION_ORACLE_SQL,
+    "load_raw_flights": TYPED_FLIGHTS_SQL,
+    "clean_flights": CLEAN_FLIGHTS_SQL,
+    "incremental_clean_flights": CLEAN_FLIGHTS_SQL,
+    "retention_report": RETENTION_REPORT_SQL,
     "input_guard": INPUT_GUARD_SQL,
     "table_profile": TABLE_PROFILE_SQL,
     "null_profile": NULL_PROFILE_SQL,

@@ -7,13 +7,21 @@ are those of the delay study.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
 from tarmac.operators import models, profiling, sampling, stats, tuning
+from tarmac.operators.cleaning import clean_flights_keeping
 from tarmac.operators.cleaning import retention_report as _retention
+from tarmac.operators.fixed_effects import absorbed_ols_scan
+from tarmac.plans.export import export_features as _export
+from tarmac.storage import new_path, work_dir, write_table
 from tarmac.plans.study import (
+    flights_path,
     reference_table,
     clean_table,
     persisted_split,
@@ -217,12 +225,7 @@ def encode_categoricals(spark: SparkSession, folder: str, categoricals: list[str
 
 def clean_with(spark: SparkSession, folder: str, extra: list[str]) -> DataFrame:
     """Clean rows with some raw columns (such as Origin and Dest) kept as stored."""
-    from tarmac.operators.cleaning import REQUIRED_COLUMNS, flown
-    from tarmac.functions.columns import route_key, scheduled_speed
-    from tarmac.operators.cleaning import CLEAN_INT_COLUMNS
-    kept = flown(typed_flights(spark, folder)).dropna(how="any", subset=REQUIRED_COLUMNS)
-    return kept.select(*CLEAN_INT_COLUMNS, route_key().alias("OrigDest"), scheduled_speed().alias("Speed"),
-                       *[c for c in extra if c not in CLEAN_INT_COLUMNS], "src_file", "src_line")
+    return clean_flights_keeping(typed_flights(spark, folder), extra)
 
 
 def label_index(spark: SparkSession, folder: str, column: str = "DepDelay", output: str = "DepDelayIndex") -> DataFrame:
@@ -328,7 +331,6 @@ def gradient_boosting(spark: SparkSession, folder: str, set_name: str = "X1", ro
 
 def component_split(spark: SparkSession, folder: str, train_pct: int = 70, seed: int = 1234) -> DataFrame:
     """Rows of the component studies split by key hash, written once."""
-    from tarmac.storage import write_table
     rows = models.pca_rows(typed_flights(spark, folder))
     return write_table(sampling.train_test_split(rows, train_pct, seed), "component_split")
 
@@ -424,10 +426,6 @@ def comparison_table(spark: SparkSession, folder: str, sets="all", models_="all"
     the parameters, so the best-model and metric reports of one comparison
     read it instead of tuning every family again.
     """
-    import hashlib
-    from pyspark.errors import AnalysisException
-    from tarmac.plans.study import flights_path
-    from tarmac.storage import work_dir
     flights = spark.read.parquet(flights_path(folder))
     key = repr((sorted(flights.inputFiles()), flights.count(), feat.resolve_sets(sets),
                 tuning.resolve_models(models_)))
@@ -465,7 +463,6 @@ SCAN_SETS = ["X1", "X2", "N3", "N4", "N5", "N6"]
 
 def linear_feature_set_scan(spark: SparkSession, folder: str, sets: list[str] = tuple(SCAN_SETS)) -> DataFrame:
     """Exact least squares on each feature set (route sets included), scored on test rows."""
-    from tarmac.operators.fixed_effects import absorbed_ols_scan
     split = persisted_split(spark, folder)
     rows = absorbed_ols_scan(training_rows(split), test_rows(split), {s: feat.feature_set(s) for s in sets})
     return spark.createDataFrame(
@@ -484,7 +481,6 @@ def run_experiment(spark: SparkSession, folder: str, model: str = "linear_regres
 
     With ``view`` the exploration tables are also written to the work folder.
     """
-    from tarmac.storage import write_table
     profiling.require_inputs(profiling.input_guard(typed_flights(spark, folder), dataset, dataset_size))
     split = persisted_split(spark, folder, split_size_train, size=dataset_size)
     results = _comparison(spark, split, variables, model, parallelism)
@@ -530,6 +526,4 @@ def explore_flights(spark: SparkSession, folder: str, model: str = "linear_regre
 def export_features(spark: SparkSession, folder: str, set_name: str = "X5", scaled: bool = False,
                     path: str | None = None) -> DataFrame:
     """Assembled feature vectors of all clean rows written as CSV, read back."""
-    from tarmac.plans.export import export_features as _export
-    from tarmac.storage import new_path
     return _export(clean_table(spark, folder), path or new_path(spark, "features_csv"), set_name, scaled)

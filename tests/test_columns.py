@@ -1,6 +1,5 @@
 """Column expressions on hand-made edge values."""
 
-from pyspark.sql import functions as F
 
 from tarmac.functions.columns import abs_pct_error, daypart, key_hash32, lenient_int, scheduled_speed
 

@@ -1,7 +1,6 @@
 """Encoders on small hand-made tables."""
 
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
