@@ -76,6 +76,9 @@ def fixed_size_sample_sql(source_sql: str, n: int = 5000, seed: int = 1) -> str:
     )
 
 
+BUCKET_BITS = 16
+
+
 def capped_split(
     clean: DataFrame, size: int = 0, train_pct: int = 75, seed: int = 1234
 ) -> DataFrame:
@@ -83,33 +86,57 @@ def capped_split(
 
     ``size`` 0 means :func:`train_test_split`. Otherwise exactly
     ``size * p // 100`` training and ``size * (100 - p) // 100`` test rows:
-    rows are ordered by a seeded 60-bit key hash, the first ones train and
-    the next ones test. A hash-threshold filter first shrinks the input to a
-    small superset of the sample, so only about ``size`` rows are ordered.
+    rows are ordered by a seeded 60-bit key hash (ties by key); the first
+    ones train and the next ones test.
+
+    The order is never materialised as a whole. Row counts per hash bucket
+    (the top 16 bits; at most 65,536 small numbers) locate the bucket of
+    each cut; rows in earlier buckets are wholly on one side, and only the
+    rows of the (at most two) cut buckets are ranked, each bucket holding
+    about 1/65,536 of the rows.
     """
     if int(size) == 0:
         return train_test_split(clean, train_pct, seed)
     size = int(size)
     if size < 0:
         raise ValueError("size must not be negative")
-    n_rows = clean.count()
-    if size > n_rows:
-        raise ValueError(f"requested size {size} exceeds the {n_rows} clean rows")
     n_train = size * int(train_pct) // 100
     n_test = size * (100 - int(train_pct)) // 100
     total = n_train + n_test
     order_hash = key_hash60(f"{seed}:capped")
-    fraction = min(1.0, total / max(n_rows, 1) * 1.05 + 64.0 / max(n_rows, 1))
-    candidates = clean.where(order_hash < F.lit(int(fraction * (TWO_60 - 1))))
-    if fraction < 1.0 and candidates.count() < total:
-        candidates = clean
-    ranked = candidates.withColumn(
+    bucket = F.shiftright(order_hash, 60 - BUCKET_BITS)
+    counts = sorted((r["b"], r["n"]) for r in clean.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect())
+    n_rows = sum(n for _, n in counts)
+    if size > n_rows:
+        raise ValueError(f"requested size {size} exceeds the {n_rows} clean rows")
+    before, running = {}, 0
+    for b, n in counts:
+        before[b] = running
+        running += n
+
+    def cut_bucket(cut: int) -> int:
+        for b, n in counts:
+            if before[b] + n >= cut:
+                return b
+        return counts[-1][0]
+
+    b_train = cut_bucket(n_train) if n_train > 0 else -1
+    b_total = cut_bucket(total)
+    offsets = F.create_map(*[x for b in {b_train, b_total} if b >= 0 for x in (F.lit(b), F.lit(before[b]))])
+    in_cut = bucket.isin([b for b in {b_train, b_total} if b >= 0])
+    ranked = clean.where(in_cut).withColumn(
         "_pos",
-        F.row_number().over(Window.orderBy(order_hash, F.col("src_file"), F.col("src_line"))),
-    ).where(F.col("_pos") <= total)
+        offsets[bucket] + F.row_number().over(
+            Window.partitionBy(bucket).orderBy(order_hash, F.col("src_file"), F.col("src_line"))
+        ),
+    )
+    whole = clean.where(~in_cut & (bucket < b_total)).withColumn(
+        "_pos", F.when(bucket < b_train, F.lit(0)).otherwise(F.lit(n_train + 1))
+    )
+    picked = ranked.where(F.col("_pos") <= total).unionByName(whole)
     h = key_hash32(seed)
     is_train = F.col("_pos") <= n_train
-    return ranked.select(
+    return picked.select(
         *clean.columns,
         F.when(is_train, F.lit("train")).otherwise(F.lit("test")).alias("split"),
         F.when(is_train, ((h / 100).cast("bigint") % 3).cast("int")).alias("fold"),

@@ -54,3 +54,22 @@ def test_capped_split_sizes_and_spread(clean):
 def test_preview_order(clean):
     rows = sampling.preview_rows(clean, 5, ["src_file", "src_line"]).collect()
     assert rows == sorted(rows)
+
+
+def test_capped_split_equals_full_ordering(spark, small):
+    from tarmac.functions.columns import key_hash60_sql
+    from tarmac.operators.cleaning import CLEAN_FLIGHTS_SQL
+
+    from .compare import assert_same_rows
+    from .conftest import duck
+
+    got = sampling.capped_split(clean_table(spark, small), size=1001, train_pct=70)
+    h = key_hash60_sql("1234:capped")
+    sql = (
+        f"SELECT * EXCLUDE (h, pos, h32), CASE WHEN pos <= 700 THEN 'train' ELSE 'test' END AS split, "
+        "CASE WHEN pos <= 700 THEN CAST((h32 // 100) % 3 AS INTEGER) END AS fold FROM ("
+        "SELECT *, row_number() OVER (ORDER BY h, src_file, src_line) AS pos FROM ("
+        f"SELECT *, {h} AS h, ('0x' || substr(md5(concat_ws(':', '1234', src_file, CAST(src_line AS VARCHAR))), 1, 8))::BIGINT AS h32 "
+        f"FROM ({CLEAN_FLIGHTS_SQL}) c) o) r WHERE pos <= 1000"
+    )
+    assert_same_rows(got, duck(small).sql(sql))
