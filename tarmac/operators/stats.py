@@ -106,65 +106,80 @@ def pearson_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -
     return both_ways.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"), "r", "n")
 
 
-def spearman_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
+def spearman_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS,
+                    max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Spearman rho for every ordered pair: Pearson r of average ranks.
 
-    Rows are turned into a joint value histogram per column pair (one
-    exploded, partially aggregated pass); each pair's marginal histograms
-    give average ranks (ties share the mean of the ranks they span), which
-    are joined back to the joint histogram and combined into rho. Work after
-    the first pass scales with the number of distinct values, not rows.
+    Each pair is ranked over the rows where both columns are present. Rows
+    are grouped by their pattern of nulls; pairs whose row sets coincide
+    share one ranking. One pass counts each column's values per row set
+    (a partially aggregated histogram whose size is the number of distinct
+    values); average ranks are computed on those histograms (ties share the
+    mean of the ranks they span) and joined back to the rows, broadcast
+    when the rank tables are small enough; a last pass sums the products of
+    centred ranks per pair.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    entries = F.array(*[
-        F.when(
-            F.col(columns[i]).isNotNull() & F.col(columns[j]).isNotNull(),
-            F.struct(
-                F.lit(p).alias("pair"),
-                F.col(columns[i]).cast("double").alias("va"),
-                F.col(columns[j]).cast("double").alias("vb"),
-            ),
-        )
-        for p, (i, j) in enumerate(pairs)
-    ])
-    joint = (
-        clean.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
-        .groupBy("pair", "va", "vb").agg(F.count(F.lit(1)).alias("w"))
-    )
-    ranks_a = average_ranks(joint.groupBy("pair", F.col("va").alias("v")).agg(F.sum("w").alias("w")), "pair")
-    ranks_b = average_ranks(joint.groupBy("pair", F.col("vb").alias("v")).agg(F.sum("w").alias("w")), "pair")
-    ranked = (
-        joint
-        .join(ranks_a.select("pair", F.col("v").alias("va"), F.col("rank").alias("ra"), F.col("total").alias("n")), ["pair", "va"])
-        .join(ranks_b.select("pair", F.col("v").alias("vb"), F.col("rank").alias("rb")), ["pair", "vb"])
-    )
-    mid = (F.col("n") + 1) / 2.0
-    ca, cb = F.col("ra") - mid, F.col("rb") - mid
-    sums = ranked.groupBy("pair").agg(
-        F.sum("w").alias("n"),
-        F.sum(F.col("w") * ca * cb).alias("sab"),
-        F.sum(F.col("w") * ca * ca).alias("saa"),
-        F.sum(F.col("w") * cb * cb).alias("sbb"),
-    )
-    names = F.array(*[F.struct(F.lit(p).alias("pair"), F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"))
-                      for p, (i, j) in enumerate(pairs)])
-    rho = F.when(
-        (F.col("n") >= 2) & (F.col("saa") > 0) & (F.col("sbb") > 0),
-        F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
-            _clamp(F.col("sab") / (F.sqrt(F.col("saa")) * F.sqrt(F.col("sbb"))))
-        ),
-    )
-    spark = clean.sparkSession
-    catalog = spark.range(1).select(F.inline(names))
-    full = catalog.join(F.broadcast(sums), "pair", "left").select(
-        "a", "b", rho.alias("rho"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
-    )
-    mirrored = full.where(F.col("a") != F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "rho", "n"
-    )
-    return full.unionByName(mirrored).select(
-        F.col("a").alias("col_a"), F.col("b").alias("col_b"), "rho", "n"
-    )
+    cols = list(columns)
+    k = len(cols)
+    mask = F.lit(0)
+    for i, c in enumerate(cols):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    rows = clean.select(mask.alias("_mask"), *[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    masks = sorted(r[0] for r in rows.select("_mask").distinct().collect())
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    row_sets: dict = {}
+    for i, j in pairs:
+        members = tuple(m for m in masks if not (m >> i) & 1 and not (m >> j) & 1)
+        row_sets.setdefault(members, []).append((i, j))
+    subsets = [(sid, list(members), ps, sorted({x for p in ps for x in p}))
+               for sid, (members, ps) in enumerate(row_sets.items()) if members]
+    entries = []
+    for sid, members, _, used in subsets:
+        inside = F.col("_mask").isin(members)
+        for i in used:
+            entries.append(F.when(inside, F.struct(F.lit(sid * k + i).alias("g"), F.col(f"v{i}").alias("v"))))
+    hist = (rows.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+            .groupBy("g", "v").agg(F.count(F.lit(1)).alias("w")))
+    ranks = average_ranks(hist, "g").persist()
+    small = ranks.count() <= max_broadcast_rows
+    ranked = rows
+    for sid, members, _, used in subsets:
+        for i in used:
+            table = ranks.where(F.col("g") == sid * k + i).select(
+                F.col("v").alias(f"v{i}"),
+                (F.col("rank") - (F.col("total") + 1) / 2.0).alias(f"d{sid}_{i}"),
+            )
+            ranked = ranked.join(F.broadcast(table) if small else table, f"v{i}", "left")
+    sums = []
+    for sid, members, ps, used in subsets:
+        inside = F.col("_mask").isin(members)
+        sums.append(F.count_if(inside).alias(f"n{sid}"))
+        for i, j in ps:
+            sums.append(F.sum(F.when(inside, F.col(f"d{sid}_{i}") * F.col(f"d{sid}_{j}"))).alias(f"s{sid}_{i}_{j}"))
+        for i in used:
+            sums.append(F.sum(F.when(inside, F.col(f"d{sid}_{i}") * F.col(f"d{sid}_{i}"))).alias(f"q{sid}_{i}"))
+    try:
+        row = ranked.agg(*sums).first()
+    finally:
+        ranks.unpersist()
+    totals = clean.sparkSession.createDataFrame([row], ranked.agg(*sums).schema)
+    out = []
+    for sid, members, ps, used in subsets:
+        n = F.col(f"n{sid}")
+        for i, j in ps:
+            saa, sbb, sab = F.col(f"q{sid}_{i}"), F.col(f"q{sid}_{j}"), F.col(f"s{sid}_{i}_{j}")
+            ok = (n >= 2) & (saa > 0) & (sbb > 0)
+            rho = F.lit(1.0) if i == j else _clamp(sab / (F.sqrt(saa) * F.sqrt(sbb)))
+            for a, b in ({(i, j), (j, i)}):
+                out.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"),
+                                    F.when(ok, rho).alias("rho"), n.cast("bigint").alias("n")))
+    present = {p for _, _, ps, _ in subsets for p in ps}
+    for i, j in pairs:
+        if (i, j) not in present:
+            for a, b in ({(i, j), (j, i)}):
+                out.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"),
+                                    F.lit(None).cast("double").alias("rho"), F.lit(0).cast("bigint").alias("n")))
+    return totals.select(F.inline(F.array(*out)))
 
 
 def average_ranks(hist: DataFrame, group: str) -> DataFrame:
