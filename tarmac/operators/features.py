@@ -143,6 +143,16 @@ def unseen_route_report(split: DataFrame) -> DataFrame:
     return test_routes.join(train_routes, "OrigDest", "left_anti")
 
 
+def seen_routes_only(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
+    """Rows whose route occurs among ``fit_rows`` (what a skipping route index keeps).
+
+    A semi-join against the distinct fitted routes, broadcast when their
+    number is within bound.
+    """
+    routes = fit_rows.select("OrigDest").where(F.col("OrigDest").isNotNull()).distinct()
+    return join_small(rows, routes, "OrigDest", how="left_semi", max_rows=2_000_000)
+
+
 def route_indexer(handle_invalid: str = "skip") -> StringIndexer:
     """ML stage numbering routes by falling frequency; unseen routes skipped by default."""
     return StringIndexer(

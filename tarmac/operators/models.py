@@ -51,12 +51,16 @@ TERM_SCHEMA = T.StructType([
 
 
 def linear_estimator(reg_param: float = 0.0, alpha: float = 0.0, intercept: bool = True,
-                     max_iter: int = 100) -> LinearRegression:
-    """Least squares with standardized ridge / lasso / elastic-net penalties."""
+                     max_iter: int = 100, tol: float = 1e-9) -> LinearRegression:
+    """Least squares with standardized ridge / lasso / elastic-net penalties.
+
+    Without an L1 part the normal equations are solved exactly; with one,
+    the iterative solver stops at relative change ``tol``.
+    """
     return LinearRegression(
         featuresCol="features", labelCol=LABEL, regParam=float(reg_param),
         elasticNetParam=float(alpha), fitIntercept=bool(intercept),
-        standardization=True, maxIter=int(max_iter), tol=1e-9,
+        standardization=True, maxIter=int(max_iter), tol=float(tol),
     )
 
 

@@ -314,6 +314,23 @@ EXPORT_FEATURES_SQL = (
     + ", ".join(_PARTS) + f" FROM ({CLEAN_FLIGHTS_SQL}) c WHERE Speed IS NOT NULL"
 )
 
+# X5 slots: DepDelay, TaxiOut, Speed, then the departure and scheduled-arrival
+# day parts as four 0/1 slots each.
+_X5_SLOTS = (
+    ["CAST(DepDelay AS DOUBLE)", "CAST(TaxiOut AS DOUBLE)", "Speed"]
+    + [f"CASE WHEN {_daypart('DepTime')} = {k} THEN 1.0 ELSE 0.0 END" for k in range(4)]
+    + [f"CASE WHEN {_daypart('CRSArrTime')} = {k} THEN 1.0 ELSE 0.0 END" for k in range(4)]
+)
+FIT_APPLY_FEATURES_SQL = (
+    f"WITH s AS ({SPLIT}), l AS ("
+    + _union([f"SELECT src_file, src_line, split, OrigDest, {i} AS slot, {e} AS value FROM s WHERE Speed IS NOT NULL"
+              for i, e in enumerate(_X5_SLOTS)])
+    + "), r AS (SELECT slot, min(value) AS lo, max(value) AS hi FROM l WHERE split = 'train' GROUP BY slot) "
+    "SELECT src_file, src_line, CAST(slot AS INTEGER) AS slot, "
+    "CASE WHEN hi <> lo THEN (value - lo) / (hi - lo) ELSE 0.5 END AS value FROM l JOIN r USING (slot) "
+    "WHERE split = 'test' AND OrigDest IN (SELECT OrigDest FROM s WHERE split = 'train')"
+)
+
 # Query name -> SQL stating its result with default parameters.
 BY_QUERY = {
     "load_raw_flights": TYPED_FLIGHTS_SQL,
@@ -356,4 +373,5 @@ BY_QUERY = {
     "x1_linear_baseline": X1_LINEAR_BASELINE_SQL,
     "stream_score_flights": STREAM_SCORE_FLIGHTS_SQL,
     "export_features": EXPORT_FEATURES_SQL,
+    "fit_apply_features": FIT_APPLY_FEATURES_SQL,
 }

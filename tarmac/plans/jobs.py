@@ -257,8 +257,12 @@ def vector_index(spark: SparkSession, folder: str, max_categories: int = 20) ->
 def fit_apply_features(spark: SparkSession, folder: str, set_name: str = "X5", scaled: bool = True) -> DataFrame:
     """Feature steps fitted on training rows and applied to test rows, long form."""
     split = persisted_split(spark, folder)
-    model = feat.fit_features(training_rows(split), feat.feature_set(set_name), scaled=scaled, route_filter=True)
-    return feat.vector_long(model.transform(test_rows(split)))
+    columns = feat.feature_set(set_name)
+    train, test = training_rows(split), test_rows(split)
+    model = feat.fit_features(train, columns, scaled=scaled)
+    if "HotIndOrigDest" not in columns:
+        test = feat.seen_routes_only(test, train)
+    return feat.vector_long(model.transform(test))
 
 
 def pca_project(spark: SparkSession, folder: str) -> DataFrame:
