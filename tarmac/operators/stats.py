@@ -8,7 +8,6 @@ rows) are null, never an error and never NaN.
 
 from __future__ import annotations
 
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -7,9 +7,6 @@ are those of the delay study.
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +16,8 @@ from tarmac.operators.cleaning import clean_flights_keeping
 from tarmac.operators.cleaning import retention_report as _retention
 from tarmac.operators.fixed_effects import absorbed_ols_scan
 from tarmac.plans.export import export_features as _export
-from tarmac.storage import new_path, work_dir, write_table
+from tarmac.storage import new_path, write_table
 from tarmac.plans.study import (
-    flights_path,
     reference_table,
     clean_table,
     persisted_split,
@@ -426,21 +422,17 @@ def comparison_table(spark: SparkSession, folder: str, sets="all", models_="all"
                      parallelism: int | None = None) -> DataFrame:
     """The model comparison as a table in the work folder, computed once per input.
 
-    The table's name is derived from the flights files, their row count and
-    the parameters, so the best-model and metric reports of one comparison
-    read it instead of tuning every family again.
+    The best-model and metric reports of one comparison read this table
+    instead of tuning every family again.
     """
-    flights = spark.read.parquet(flights_path(folder))
-    key = repr((sorted(flights.inputFiles()), flights.count(), feat.resolve_sets(sets),
+    from tarmac.plans.study import flights_fingerprint
+    from tarmac.storage import reuse_or_write
+    key = repr(("comparison", flights_fingerprint(spark, folder), feat.resolve_sets(sets),
                 tuning.resolve_models(models_)))
-    path = f"{work_dir(spark)}/tarmac/comparison-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
-    try:
-        return spark.read.schema(tuning.COMPARISON_SCHEMA).parquet(path)
-    except AnalysisException:
-        pass
-    result = _comparison(spark, persisted_split(spark, folder), sets, models_, parallelism)
-    result.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.schema(tuning.COMPARISON_SCHEMA).parquet(path)
+    return reuse_or_write(
+        spark, "comparison", key,
+        lambda: _comparison(spark, persisted_split(spark, folder), sets, models_, parallelism).coalesce(1),
+    )
 
 
 def compare_models(spark: SparkSession, folder: str, sets: str | list[str] = "all",

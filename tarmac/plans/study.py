@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.cleaning import clean_flights, type_raw_flights
 from tarmac.operators.sampling import capped_split, train_test_split
 from tarmac.sources.flights import read_flights, read_table
-from tarmac.storage import write_table
+from tarmac.storage import input_fingerprint, reuse_or_write
 
 
 def flights_path(folder: str) -> str:
@@ -49,17 +49,27 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return clean_flights(typed_flights(spark, folder))
 
 
+def flights_fingerprint(spark: SparkSession, folder: str) -> str:
+    return input_fingerprint(spark.read.parquet(flights_path(folder)))
+
+
 def written_clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean table, written to the work folder and read back."""
-    return write_table(clean_table(spark, folder), "clean_flights")
+    """The clean table, written once per input to the work folder and read back."""
+    key = repr(("clean", flights_fingerprint(spark, folder)))
+    return reuse_or_write(spark, "clean_flights", key, lambda: clean_table(spark, folder))
 
 
 def persisted_split(spark: SparkSession, folder: str, train_pct: int = 75, seed: int = 1234,
                     size: int = 0) -> DataFrame:
-    """Clean rows with ``split`` and ``fold``, written once and read back."""
-    clean = clean_table(spark, folder)
-    split = capped_split(clean, size, train_pct, seed) if size else train_test_split(clean, train_pct, seed)
-    return write_table(split, "split")
+    """Clean rows with ``split`` and ``fold``, written once per input and
+    parameters; every later job of the study reads the same table."""
+    key = repr(("split", flights_fingerprint(spark, folder), int(train_pct), int(seed), int(size)))
+
+    def build():
+        clean = written_clean_table(spark, folder)
+        return capped_split(clean, size, train_pct, seed) if size else train_test_split(clean, train_pct, seed)
+
+    return reuse_or_write(spark, "split", key, build)
 
 
 def training_rows(split: DataFrame) -> DataFrame:

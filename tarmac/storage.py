@@ -9,9 +9,13 @@ back cuts the lineage of the plan that produced it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -42,3 +46,33 @@ def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = path or new_path(spark, name)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A digest of a file-based table's files, row count and latest file time.
+
+    Changing, adding or removing an input file changes the digest.
+    """
+    stats = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("_metadata.file_modification_time").alias("t"),
+    ).first()
+    key = repr((sorted(df.inputFiles()), stats["n"], str(stats["t"])))
+    return hashlib.sha1(key.encode()).hexdigest()[:16]
+
+
+def reuse_or_write(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` for ``key`` from the work folder, written by ``build`` if absent.
+
+    A table counts as present only once its writer has committed (Spark's
+    ``_SUCCESS`` marker), so an interrupted write is simply redone.
+    """
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    path = f"{work_dir(spark)}/tarmac/{name}-{digest}"
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+        return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
