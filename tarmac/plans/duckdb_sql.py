@@ -32,8 +32,8 @@ SPLIT = train_test_split_sql(CLEAN_FLIGHTS_SQL)
 
 
 def _daypart(c: str) -> str:
-    return (f"CASE WHEN {c} < 500 THEN 0.0 WHEN {c} < 1200 THEN 1.0 WHEN {c} < 1700 THEN 2.0 "
-            f"WHEN {c} IS NOT NULL THEN 3.0 END")
+    return (f"CAST(CASE WHEN {c} < 500 THEN 0 WHEN {c} < 1200 THEN 1 WHEN {c} < 1700 THEN 2 "
+            f"WHEN {c} IS NOT NULL THEN 3 END AS DOUBLE)")
 
 
 def _union(parts: list[str]) -> str:
@@ -104,7 +104,7 @@ def _pearson_sql(a: str, b: str, source: str) -> str:
     guard = "sxx > 0" if a == b else "sxx > 0 AND syy > 0"
     return (
         f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN n >= 2 AND {guard} THEN {r} END AS r, n FROM ("
-        f"SELECT regr_count({b}, {a}) AS n, regr_sxx({b}, {a}) AS sxx, regr_syy({b}, {a}) AS syy, "
+        f"SELECT CAST(regr_count({b}, {a}) AS BIGINT) AS n, regr_sxx({b}, {a}) AS sxx, regr_syy({b}, {a}) AS syy, "
         f"regr_sxy({b}, {a}) AS sxy FROM ({source}) c) m"
     )
 
@@ -146,7 +146,7 @@ TREND_LINES_SQL = _union([
     "CASE WHEN ok THEN sqrt(greatest(syy - sxy / sxx * sxy, 0) / (n - 2) / sxx) END AS slope_se, "
     "CASE WHEN ok THEN sqrt(greatest(syy - sxy / sxx * sxy, 0) / (n - 2) * (1.0 / n + mx * mx / sxx)) END AS intercept_se, "
     "CASE WHEN ok THEN least(1.0, sxy * sxy / (sxx * syy)) END AS r2 FROM ("
-    f"SELECT regr_count({y}, ArrDelay) AS n, regr_sxx({y}, ArrDelay) AS sxx, regr_syy({y}, ArrDelay) AS syy, "
+    f"SELECT CAST(regr_count({y}, ArrDelay) AS BIGINT) AS n, regr_sxx({y}, ArrDelay) AS sxx, regr_syy({y}, ArrDelay) AS syy, "
     f"regr_sxy({y}, ArrDelay) AS sxy, regr_avgx({y}, ArrDelay) AS mx, regr_avgy({y}, ArrDelay) AS my, "
     f"regr_count({y}, ArrDelay) >= 3 AND regr_sxx({y}, ArrDelay) > 0 AS ok FROM ({CLEAN_FLIGHTS_SQL}) c) m"
     for y in ("TaxiOut", "DepDelay")
@@ -307,8 +307,8 @@ STREAM_SCORE_FLIGHTS_SQL = (
     "AS abs_pct_error FROM s, e"
 )
 
-_PARTS = [f"CASE WHEN {_daypart('DepTime')} = {k} THEN 1.0 ELSE 0.0 END AS s{3 + k}" for k in range(4)] + [
-    f"CASE WHEN {_daypart('CRSArrTime')} = {k} THEN 1.0 ELSE 0.0 END AS s{7 + k}" for k in range(4)]
+_PARTS = [f"CAST(CASE WHEN {_daypart('DepTime')} = {k} THEN 1 ELSE 0 END AS DOUBLE) AS s{3 + k}" for k in range(4)] + [
+    f"CAST(CASE WHEN {_daypart('CRSArrTime')} = {k} THEN 1 ELSE 0 END AS DOUBLE) AS s{7 + k}" for k in range(4)]
 EXPORT_FEATURES_SQL = (
     "SELECT src_file, src_line, CAST(DepDelay AS DOUBLE) AS s0, CAST(TaxiOut AS DOUBLE) AS s1, Speed AS s2, "
     + ", ".join(_PARTS) + f" FROM ({CLEAN_FLIGHTS_SQL}) c WHERE Speed IS NOT NULL"
