@@ -50,7 +50,7 @@ def clean_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flights_fingerprint(spark: SparkSession, folder: str) -> str:
-    return input_fingerprint(spark.read.parquet(flights_path(folder)))
+    return input_fingerprint(spark, flights_path(folder))
 
 
 def written_clean_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,16 +48,22 @@ def write_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A digest of a file-based table's files, row count and latest file time.
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: names, sizes and modification times.
 
-    Changing, adding or removing an input file changes the digest.
+    Listed with Spark's ``binaryFile`` source without reading any content,
+    and reduced to one row (count, total size, latest time and an
+    order-free XOR of per-file hashes), so it costs a listing, not a scan.
+    Changing, adding or removing a file changes the digest.
     """
-    stats = df.agg(
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    row = files.agg(
         F.count(F.lit(1)).alias("n"),
-        F.max("_metadata.file_modification_time").alias("t"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").alias("latest"),
+        F.bit_xor(F.xxhash64("path", "modificationTime", "length")).alias("mix"),
     ).first()
-    key = repr((sorted(df.inputFiles()), stats["n"], str(stats["t"])))
+    key = repr((path, row["n"], row["bytes"], str(row["latest"]), row["mix"]))
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
