@@ -23,7 +23,7 @@ def flights_path(folder: str) -> str:
 
 def raw_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered lines as stored, with the declared schema."""
-    return spread(read_flights(spark, flights_path(folder)))
+    return read_flights(spark, flights_path(folder))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -40,8 +40,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def typed_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines with numeric columns parsed by name."""
-    return type_raw_flights(raw_flights(spark, folder))
+    """Delivered lines with numeric columns parsed by name (the parse is
+    CPU-heavy, so a scan with too few partitions is spread over all cores)."""
+    return type_raw_flights(spread(raw_flights(spark, folder)))
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
