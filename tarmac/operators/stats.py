@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import CLEAN_INT_COLUMNS
+from tarmac.operators.joins import MAX_BROADCAST_BYTES
 
 CORRELATION_COLUMNS = CLEAN_INT_COLUMNS + ["Speed"]
 
@@ -140,7 +141,8 @@ def spearman_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS,
     hist = (rows.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
             .groupBy("g", "v").agg(F.count(F.lit(1)).alias("w")))
     ranks = average_ranks(hist, "g").persist()
-    small = ranks.count() <= max_broadcast_rows
+    n_ranks = ranks.count()
+    small = n_ranks <= max_broadcast_rows and n_ranks * 32 <= MAX_BROADCAST_BYTES
     ranked = rows
     for sid, members, _, used in subsets:
         for i in used:
