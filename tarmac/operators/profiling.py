@@ -87,15 +87,20 @@ def validate_references(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFra
     """Codes in flights that match no reference row: ``column, value, n_rows``.
 
     Each code column is first reduced to its distinct values with counts (a
-    partially aggregated shuffle), so the anti-join only sees distinct codes.
+    partially aggregated shuffle); only those distinct codes are matched
+    against the reference keys. The match is a left join kept where no key
+    was found: unlike an anti-join, the optimizer does not move it below the
+    aggregation, so the reference table (which grows with the data for
+    planes) meets distinct codes rather than every flight row.
     """
     parts = []
     for column, table, key in REFERENCE_KEYS:
         counts = raw.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
             F.count(F.lit(1)).alias("n_rows")
         )
-        known = tables[table].select(F.col(key).alias("value")).where(F.col("value").isNotNull()).distinct()
-        unknown = counts.join(known, "value", "left_anti")
+        known = (tables[table].select(F.col(key).alias("value")).where(F.col("value").isNotNull())
+                 .distinct().withColumn("_known", F.lit(True)))
+        unknown = counts.join(known, "value", "left").where(F.col("_known").isNull())
         parts.append(unknown.select(F.lit(column).alias("column"), "value", "n_rows"))
     out = parts[0]
     for p in parts[1:]:
