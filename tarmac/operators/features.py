@@ -134,13 +134,20 @@ def route_index(clean: DataFrame) -> DataFrame:
 
 
 def unseen_route_report(split: DataFrame) -> DataFrame:
-    """Test-row counts of routes that occur in no training row."""
+    """Test-row counts of routes that occur in no training row.
+
+    Both sides are reduced to distinct routes before they are matched (a
+    left join kept where no training route was found, which the optimizer
+    leaves above the aggregations).
+    """
     test_routes = (
         split.where(F.col("split") == "test")
         .groupBy("OrigDest").agg(F.count(F.lit(1)).alias("n_test_rows"))
     )
-    train_routes = split.where(F.col("split") == "train").select("OrigDest").distinct()
-    return test_routes.join(train_routes, "OrigDest", "left_anti")
+    train_routes = (split.where(F.col("split") == "train").select("OrigDest").distinct()
+                    .withColumn("_seen", F.lit(True)))
+    return (test_routes.join(train_routes, "OrigDest", "left").where(F.col("_seen").isNull())
+            .select("OrigDest", "n_test_rows"))
 
 
 def seen_routes_only(rows: DataFrame, fit_rows: DataFrame) -> DataFrame:
