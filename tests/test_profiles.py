@@ -49,3 +49,24 @@ def test_input_guard_stops(spark, small):
     with pytest.raises(ValueError, match="exceeds"):
         profiling.require_inputs(profiling.input_guard(typed, "2004.csv.gz", 10 ** 9))
     assert profiling.require_inputs(profiling.input_guard(typed, "2004.csv.gz", 10))["ok"]
+
+
+def test_reference_codes_match_exactly(spark):
+    # Made-up codes for the test.
+    flights = spark.createDataFrame(
+        [("AAA", "BBB", "C1", "N1"), ("AAA", "bbb", "C1", None), ("ZZZ", "BBB", "C9", "N2"), ("AAA", "bbb", "C1", "N1")],
+        "Origin string, Dest string, UniqueCarrier string, TailNum string",
+    )
+    tables = {
+        "airports": spark.createDataFrame([("AAA",), ("BBB",)], "iata string"),
+        "carriers": spark.createDataFrame([("C1",)], "code string"),
+        "planes": spark.createDataFrame([("N1",)], "tailnum string"),
+    }
+    got = sorted(tuple(r) for r in profiling.validate_references(flights, tables).collect())
+    assert got == [("Dest", "bbb", 2), ("Origin", "ZZZ", 1), ("TailNum", "N2", 1), ("UniqueCarrier", "C9", 1)]
+
+
+def test_missing_markers_trimmed_and_case_sensitive(spark):
+    df = spark.createDataFrame([("NA", 1.0), (" NA ", float("nan")), ("na", None), ("7", 2.0)], "t string, x double")
+    got = {r.column: (r.n_missing, r.n_rows) for r in profiling.null_profile(df).collect()}
+    assert got == {"t": (2, 4), "x": (2, 4)}
