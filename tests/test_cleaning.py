@@ -60,3 +60,9 @@ def test_csv_columns_bind_by_name(spark):
     b = clean_flights(type_raw_flights(read_flights_csv(spark, shuffled)))
     assert sorted(a.collect()) == sorted(b.collect())
     assert a.count() == 5
+
+
+def test_retention_without_flown_rows(spark):
+    raw = spark.createDataFrame([line(src_line=1, Cancelled=1), line(src_line=2, Cancelled=None)], FLIGHTS_SCHEMA)
+    report = retention_report(type_raw_flights(raw)).first()
+    assert (report["n_before"], report["n_after"], report["kept_pct"]) == (0, 0, None)

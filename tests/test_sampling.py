@@ -73,3 +73,10 @@ def test_capped_split_equals_full_ordering(spark, small):
         f"FROM ({CLEAN_FLIGHTS_SQL}) c) o) r WHERE pos <= 1000"
     )
     assert_same_rows(got, duck(small).sql(sql))
+
+
+def test_fraction_sample_independent_of_partitioning(clean):
+    key = ["src_file", "src_line"]
+    a = sampling.fraction_sample(clean, 0.25).select(key).collect()
+    b = sampling.fraction_sample(clean.repartition(9), 0.25).select(key).collect()
+    assert sorted(a) == sorted(b)
