@@ -16,6 +16,7 @@ rows are packed once each; an empty table gives no pieces.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,10 +28,12 @@ from tokenizers import Tokenizer
 
 from tarmac.storage import write_table
 
-#: Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a worker remembers; frequent words come early and stay.
+REMEMBERED_WORDS = 400_000
+#: Words tokenized at once.
+NEW_WORDS = 2000
 #: Texts tokenized before their rows are handed on.
-ROWS = 500
+ROWS = 200
 
 
 class WordTokenizer:
@@ -45,12 +48,22 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
         new = list(set(chain.from_iterable(split)) - self.known.keys())
-        for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(ids.ids, self.dtype).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for at in range(0, len(new), NEW_WORDS):
+            some = new[at : at + NEW_WORDS]
+            for word, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = np.array(ids.ids, self.dtype).tobytes()
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > REMEMBERED_WORDS:
+            for word in new:
+                del self.known[word]
+        return found
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str, dtype: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(definition, np.dtype(dtype))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -67,7 +80,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     end = np.array([end_id], dtype).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, before = WordTokenizer(shared.value, dtype), TaskContext.get().partitionId(), 0
+        tokenizer, part, before = _tokenizer(shared.value, dtype.str), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(at, ROWS)
