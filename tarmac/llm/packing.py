@@ -15,6 +15,8 @@ rows are packed once each; an empty table gives no pieces.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -31,28 +33,49 @@ from tarmac.storage import write_table
 #: Words whose ids a worker remembers; frequent words come early and stay.
 REMEMBERED_WORDS = 400_000
 #: Words tokenized at once.
-NEW_WORDS = 2000
+NEW_WORDS = 500
 #: Texts tokenized before their rows are handed on.
 ROWS = 200
 
 
+#: A run of letters up to a mark or white space, or else everything up to white space.
+#: Letters are those of ASCII and of Latin-1 in UTF-8; tokenizers never join them with a mark.
+_CHUNK = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?=[.,!?%*$&#:;|\n ]|$)|[^ \n]+")
+
+
 class WordTokenizer:
-    """Token ids of texts for tokenizers that never join text across a space or line feed.
+    """Token ids of texts for tokenizers that lower-case text, drop white space and mark word ends.
 
     Such texts can be encoded word by word, and words repeat, so most ids come
     from memory.
     """
 
-    def __init__(self, definition: str, dtype: type):
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(definition), dtype, {"": b""}
+    def __init__(self, definition: str, dtype: np.dtype):
+        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(definition), dtype, {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix") or ""
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words together and cut the ids after each word end; one by one where a word has several."""
+        texts = [w.decode() for w in words]
+        ids = self._ids(" ".join(texts))
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        if len(cuts) == len(words) and all(t.isalpha() for t in texts):
+            found = np.split(ids, cuts[:-1])
+        else:
+            found = map(self._ids, texts)
+        self.known.update((w, i.tobytes()) for w, i in zip(words, found))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
+        # Special tokens are told apart by case, so texts that may hold one stay as they are.
+        split = [_CHUNK.findall(t.encode() if "<|" in t else t.encode().lower()) for t in texts]
+        new = sorted(set(chain.from_iterable(split)) - self.known.keys(), key=lambda w: not w.decode().isalpha())
         for at in range(0, len(new), NEW_WORDS):
-            some = new[at : at + NEW_WORDS]
-            for word, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(ids.ids, self.dtype).tobytes()
+            self._learn(new[at : at + NEW_WORDS])
         found = [b"".join(map(self.known.__getitem__, words)) for words in split]
         if len(self.known) > REMEMBERED_WORDS:
             for word in new:
