@@ -6,7 +6,8 @@ The exact join runs in three steps.
    number of segments by token hash. Similar sets differ in so few tokens that
    at least one segment must be equal, so sets are routed by the content of
    their segments. Sets that meet nowhere have no partner.
-2. Signature trees. Sets that met, directly or through others, form a family.
+2. Signature trees. Sets that met and whose token histograms are close enough,
+   directly or through others, form a family.
    A tree of OR-combined bitmaps and size ranges per family finds the similar
    pairs, which are compared token by token. A large family is cut into blocks,
    and every pair of blocks gets a tree of its own.
@@ -23,6 +24,8 @@ gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,10 @@ from tarmac.storage import write_table
 
 #: Tokens of a family, or of a block of a large one, that a task holds at once.
 BLOCK_TOKENS = 2_000_000
+#: Classes of a set's token histogram.
+HISTOGRAM = 256
+#: Largest group of sets with one segment whose pairs are all looked at.
+ALL_PAIRS = 128
 
 
 def ngram_sets(chunk: Chunk, n: int) -> list[np.ndarray]:
@@ -107,8 +114,39 @@ class Segments:
         return np.concatenate(found)
 
 
-def _families(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(node, component) of the sets that meet another set in some segment."""
+def token_histogram(tokens: np.ndarray) -> bytes:
+    """How many tokens fall into each of ``HISTOGRAM`` classes, up to 255."""
+    return np.minimum(np.bincount((tokens >> np.uint64(40)).astype(np.int64) % HISTOGRAM, minlength=HISTOGRAM), 255).astype(np.uint8).tobytes()
+
+
+def _possible_links(starts: np.ndarray, end: int, sizes: np.ndarray, shapes: np.ndarray, percent: int) -> np.ndarray:
+    """Row pairs that chain together all sets of a group that may be similar.
+
+    The histograms of two sets differ by at most the number of tokens that
+    only one of them has, which similar sets keep within a share of their
+    union. Groups of over ``ALL_PAIRS`` sets are chained as they are.
+    """
+    found = []
+    counts = np.diff(np.concatenate([starts, [end]]))
+    for size in np.unique(counts).tolist():
+        first = starts[counts == size]
+        if size > ALL_PAIRS:
+            at = (first[:, None] + np.arange(size)).reshape(len(first), size)
+            found.append(np.column_stack([at[:, :-1].ravel(), at[:, 1:].ravel()]))
+            continue
+        i, j = np.triu_indices(size, 1)
+        for block in range(0, len(first), max(1, 20_000 // max(len(i), 1))):
+            some = first[block : block + max(1, 20_000 // max(len(i), 1))]
+            a, b = (some[:, None] + i).ravel(), (some[:, None] + j).ravel()
+            differ = np.abs(shapes[a].astype(np.int16) - shapes[b]).sum(axis=1, dtype=np.int64)
+            # With d tokens in only one of them, the union is (|a| + |b| + d) / 2.
+            fits = 200 * differ <= (100 - percent) * (sizes[a] + sizes[b] + differ)
+            found.append(np.column_stack([a[fits], b[fits]]))
+    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+
+
+def _families(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """(node, component) of the sets that may be similar to another set they meet in some segment."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments, seen = Segments(percent), set()
@@ -125,10 +163,33 @@ def _families(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     seen = set()
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], names=["segment", "set_id"])
 
-    # Neighbours in the order of a segment's sets chain them all together.
     routed = docs.select("text").mapInArrow(route, "segment long, set_id long")
-    chained = routed.selectExpr("set_id AS a", "lag(set_id) OVER (PARTITION BY segment ORDER BY set_id) AS b")
-    return connected_components(chained.where("b IS NOT NULL AND a != b"))
+    others = "lag(set_id) OVER w AS before, lead(set_id) OVER w AS after"
+    routed.createOrReplaceTempView(view := f"routed_{uuid4().hex}")
+    met = docs.sparkSession.sql(f"SELECT segment, set_id, {others} FROM {view} WINDOW w AS (PARTITION BY segment ORDER BY set_id)")
+    met = met.where("before != set_id OR after != set_id").select("segment", "set_id")
+    docs.sparkSession.catalog.dropTempView(view)
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links among the sets of each segment that their token histograms allow."""
+        rest = None
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest is not None or batch is not None else None
+            if rows is None or not rows.num_rows:
+                continue
+            rows = rows.combine_chunks()
+            segment = rows["segment"].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
+            # The last segment may go on in the next batch.
+            end = len(segment) if batch is None else int(starts[-1])
+            rest = rows.slice(end).to_batches()[0] if end < len(segment) else None
+            ids, sizes = rows["set_id"].to_numpy()[:end], rows["tokens"].to_numpy()[:end]
+            shapes = np.frombuffer(b"".join(rows["histogram"].slice(0, end).to_pylist()), np.uint8).reshape(end, HISTOGRAM)
+            found = _possible_links(starts[starts < end], end, sizes, shapes, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
+
+    shaped = met.join(sets.select("set_id", "tokens", "histogram"), "set_id").select("segment", "set_id", "tokens", "histogram")
+    return connected_components(shaped.repartition("segment").sortWithinPartitions("segment", "set_id").mapInArrow(possible, "a long, b long"))
 
 
 def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
@@ -172,13 +233,13 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFr
             for c in chunks(batch["text"]):
                 sets = ngram_sets(c, n)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(c.first, c.size), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64())],
-                    names=["doc_id", "n_shingles", "set_id"])
+                    [batch["doc_id"].slice(c.first, c.size), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
+                     pa.array([token_histogram(s) for s in sets], pa.binary())], names=["doc_id", "n_shingles", "set_id", "histogram"])
 
-    measured = write_table(docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_id long"), "ngram-sets")
-    sets = measured.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("tokens"))
-    families = _families(docs, n, percent).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-    members = write_table(sets.join(families, "set_id"), "families")
+    measured = write_table(docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_id long, histogram binary"), "ngram-sets")
+    sets = measured.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("tokens"), F.first("histogram").alias("histogram"))
+    families = _families(docs, sets, n, percent).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
+    members = write_table(sets.drop("histogram").join(families, "set_id"), "families")
     components = connected_components(_links(join_small(docs, members, "doc_id", max_rows=4_000_000), n, percent))
     linked = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     first = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
