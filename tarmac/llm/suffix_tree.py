@@ -68,7 +68,7 @@ class SuffixTree:
     """States and their next-symbol counts, by depth, as sorted arrays."""
 
     #: Slots of the memory of scored symbols with their history.
-    SLOTS = 1 << 20
+    SLOTS = 1 << 22
 
     def __init__(self, depth: int, contexts: np.ndarray, totals: np.ndarray, steps: np.ndarray, counts: np.ndarray, discount: float):
         """contexts: a leading 1 and the symbols, sorted; steps: a context's with the next symbol appended, sorted."""
@@ -78,7 +78,7 @@ class SuffixTree:
         kinds = np.bincount(np.searchsorted(contexts, steps >> np.uint64(8)), minlength=len(contexts))
         self.spared = discount * kinds
         self.seen = np.full(self.SLOTS, 2**64 - 1, np.uint64)
-        self.logs = np.zeros(self.SLOTS)
+        self.logs = np.zeros(self.SLOTS, np.float32)
 
     def __reduce__(self):
         return SuffixTree, (self.depth, self.contexts, self.totals, self.steps, self.counts, self.discount)
@@ -105,13 +105,13 @@ class SuffixTree:
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """Log probability of each gram's last symbol after the others."""
-        slot = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+        slot = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
         found, new = self.logs[slot], self.seen[slot] != grams
         if new.any():
             fresh, at = np.unique(grams[new], return_inverse=True)
             logs = self._log10(fresh)
             found[new] = logs[at]
-            own = ((fresh * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+            own = ((fresh * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
             # Of grams that share a slot the last one stays, with its own value.
             self.seen[own] = fresh
             winners = self.seen[own] == fresh
@@ -213,7 +213,7 @@ def score_texts(
         known_words, logs = frequent.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for c in chunks(batch["text"]):
+            for c in chunks(batch["text"], 1 << 20):
                 split = c.split()
                 owner, h = split.owners(), split.hashes()
                 grams, symbol_owner = _grams(split, depth)
