@@ -337,12 +337,12 @@ def vector_long(df: DataFrame, vector_col: str = "features", extra: list[str] =
 def assemble_features(split: DataFrame, set_name: str | list[str] = "X1") -> DataFrame:
     """Long-form assembled vectors of every clean row, one-hot fitted on training rows.
 
-    Rows with a null in a used column, or on a route unseen in training when
-    the set uses the route, are left out.
+    Rows with a null in a used column, or on a route unseen in training, are
+    left out, whether or not the set uses the route.
     """
-    columns = feature_set(set_name)
-    model = fit_features(split.where(F.col("split") == "train"), columns)
-    return vector_long(model.transform(split))
+    train = split.where(F.col("split") == "train")
+    model = fit_features(train, feature_set(set_name))
+    return vector_long(model.transform(seen_routes_only(split, train)))
 
 
 def term_names(columns: list[str], transformed: DataFrame, vector_col: str = "features") -> list[str]:

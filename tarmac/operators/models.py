@@ -173,10 +173,24 @@ def tree_estimator(kind: str, max_depth: int = 5, max_bins: int = 32, num_trees:
     raise ValueError(f"unknown tree model {kind!r}")
 
 
+#: Training rows per partition of a tree fit.
+ROWS_PER_PARTITION = 200_000
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """``rows`` partitioned by key and sorted, in as many partitions as their number asks for.
+
+    Tree learners sample rows by partition. With this layout a fit depends on
+    the rows and the seed, not on the files or the number of cores.
+    """
+    partitions = max(1, -(-rows.count() // ROWS_PER_PARTITION))
+    return rows.repartition(partitions, *KEY).sortWithinPartitions(*KEY, *(c for c in rows.columns if c not in KEY))
+
+
 def fit_tree(train: DataFrame, set_name="X1", kind: str = "dt", **params) -> PipelineModel:
     """Tree model on min-max scaled features (ranges from training rows)."""
     columns = feature_set(set_name)
-    return fit_pipeline(train, columns, tree_estimator(kind, **params), scaled=True)
+    return fit_pipeline(settled(train), columns, tree_estimator(kind, **params), scaled=True)
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:

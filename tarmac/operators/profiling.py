@@ -197,5 +197,5 @@ def require_inputs(guard: DataFrame) -> dict:
     if not row["name_ok"]:
         raise ValueError(f"dataset {row['dataset']!r} is not a .csv name")
     if not row["size_ok"]:
-        raise ValueError(f"requested size {row['requested']} exceeds the {row['n_raw']} raw rows")
+        raise ValueError(f"requested size {row['requested']} is not between 0 and the {row['n_raw']} raw rows")
     return row

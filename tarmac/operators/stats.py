@@ -71,6 +71,7 @@ def pearson_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -
     projected = clean.select(mask.alias("_mask"), *[d.alias(f"d{i}") for i, d in enumerate(dev)])
     sums = [F.count(F.lit(1)).alias("n")] + [F.sum(f"d{i}").alias(f"s{i}") for i in range(k)]
     sums += [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"q{i}_{j}") for i in range(k) for j in range(i, k)]
+    sums += [f(f"d{i}").alias(f"{n}{i}") for i in range(k) for n, f in (("lo", F.min), ("hi", F.max))]
     by_mask = projected.groupBy("_mask").agg(*sums)
     entries = []
     for i in range(k):
@@ -80,17 +81,20 @@ def pearson_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -
                 F.lit(i).alias("i"), F.lit(j).alias("j"), F.col("n").alias("n"),
                 F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"),
                 F.col(f"q{i}_{i}").alias("qaa"), F.col(f"q{j}_{j}").alias("qbb"), F.col(f"q{i}_{j}").alias("qab"),
+                F.col(f"lo{i}").alias("la"), F.col(f"hi{i}").alias("ha"), F.col(f"lo{j}").alias("lb"), F.col(f"hi{j}").alias("hb"),
             )))
     per_pair = (
         by_mask.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
-        .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "qaa", "qbb", "qab")])
+        .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "qaa", "qbb", "qab")],
+                                *[F.min(c).alias(c) for c in ("la", "lb")], *[F.max(c).alias(c) for c in ("ha", "hb")])
     )
     n = F.col("n")
     sxx = F.col("qaa") - F.col("sa") * F.col("sa") / n
     syy = F.col("qbb") - F.col("sb") * F.col("sb") / n
     sxy = F.col("qab") - F.col("sa") * F.col("sb") / n
+    varies = (F.col("la") != F.col("ha")) & (F.col("lb") != F.col("hb"))
     r = F.when(
-        n >= 2,
+        (n >= 2) & varies,
         F.when(F.col("i") == F.col("j"), F.when(sxx > 0, F.lit(1.0))).otherwise(
             F.when((sxx > 0) & (syy > 0), _clamp(sxy / (F.sqrt(sxx) * F.sqrt(syy))))),
     )

@@ -236,13 +236,16 @@ VECTOR_INDEX_SQL = (
     "FROM v WHERE slot IN (SELECT slot FROM k)"
 )
 
+# Rows on routes that occur among training rows.
+_SEEN = f"s AS (SELECT * FROM ({SPLIT}) a WHERE OrigDest IN (SELECT OrigDest FROM ({SPLIT}) b WHERE split = 'train'))"
+
 ASSEMBLE_FEATURES_SQL = (
-    f"SELECT src_file, src_line, 0 AS slot, CAST(DepDelay AS DOUBLE) AS value FROM ({CLEAN_FLIGHTS_SQL}) c "
-    f"UNION ALL SELECT src_file, src_line, 1, CAST(TaxiOut AS DOUBLE) FROM ({CLEAN_FLIGHTS_SQL}) c"
+    f"WITH {_SEEN} SELECT src_file, src_line, 0 AS slot, CAST(DepDelay AS DOUBLE) AS value FROM s "
+    "UNION ALL SELECT src_file, src_line, 1, CAST(TaxiOut AS DOUBLE) FROM s"
 )
 
 MINMAX_SCALE_SQL = (
-    f"WITH s AS ({SPLIT}), l AS ("
+    f"WITH {_SEEN}, l AS ("
     "SELECT src_file, src_line, split, 0 AS slot, CAST(DepDelay AS DOUBLE) AS value FROM s UNION ALL "
     "SELECT src_file, src_line, split, 1, CAST(TaxiOut AS DOUBLE) FROM s), "
     "r AS (SELECT slot, min(value) AS lo, max(value) AS hi FROM l WHERE split = 'train' GROUP BY slot) "

@@ -73,8 +73,10 @@ def x1_linear_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_guard(spark: SparkSession, folder: str, dataset: str = "2004.csv", requested: int = 0) -> DataFrame:
-    """The run's input check as one row (``ok`` false means the run must stop)."""
-    return profiling.input_guard(typed_flights(spark, folder), dataset, requested)
+    """The run's input check as one row; raises an error where a check fails."""
+    guard = profiling.input_guard(typed_flights(spark, folder), dataset, requested)
+    profiling.require_inputs(guard)
+    return guard
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +240,8 @@ def minmax_scale(spark: SparkSession, folder: str, set_name: str = "X1") -> Data
     """Feature slots scaled with training ranges, long form with the split."""
     split = persisted_split(spark, folder)
     vectors = feat.vector_long(
-        feat.fit_features(training_rows(split), feat.feature_set(set_name)).transform(split), extra=["split"]
+        feat.fit_features(training_rows(split), feat.feature_set(set_name))
+        .transform(feat.seen_routes_only(split, training_rows(split))), extra=["split"]
     )
     return feat.minmax_long(vectors, F.col("split") == "train").select(
         "src_file", "src_line", "split", "slot", "value"

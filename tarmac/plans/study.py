@@ -17,6 +17,10 @@ from tarmac.sources.flights import read_flights, read_table
 from tarmac.storage import input_fingerprint, reuse_or_write
 
 
+#: Version of the cleaning and splitting rules; tables written under another one are not reused.
+RULES = 2
+
+
 def flights_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/flights.parquet"
 
@@ -26,23 +30,9 @@ def raw_flights(spark: SparkSession, folder: str) -> DataFrame:
     return read_flights(spark, flights_path(folder))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core when a scan yields fewer partitions than the cluster has.
-
-    A few large Parquet row groups can give fewer read tasks than cores, which
-    leaves executors idle for the CPU-heavy parse and aggregations. Large
-    inputs already have many partitions and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def typed_flights(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines with numeric columns parsed by name (the parse is
-    CPU-heavy, so a scan with too few partitions is spread over all cores)."""
-    return type_raw_flights(spread(raw_flights(spark, folder)))
+    """Delivered lines with numeric columns parsed by name."""
+    return type_raw_flights(raw_flights(spark, folder))
 
 
 def clean_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +46,7 @@ def flights_fingerprint(spark: SparkSession, folder: str) -> str:
 
 def written_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table, written once per input to the work folder and read back."""
-    key = repr(("clean", flights_fingerprint(spark, folder)))
+    key = repr(("clean", RULES, flights_fingerprint(spark, folder)))
     return reuse_or_write(spark, "clean_flights", key, lambda: clean_table(spark, folder))
 
 
@@ -64,7 +54,7 @@ def persisted_split(spark: SparkSession, folder: str, train_pct: int = 75, seed:
                     size: int = 0) -> DataFrame:
     """Clean rows with ``split`` and ``fold``, written once per input and
     parameters; every later job of the study reads the same table."""
-    key = repr(("split", flights_fingerprint(spark, folder), int(train_pct), int(seed), int(size)))
+    key = repr(("split", RULES, flights_fingerprint(spark, folder), int(train_pct), int(seed), int(size)))
 
     def build():
         clean = written_clean_table(spark, folder)
