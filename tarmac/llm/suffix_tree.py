@@ -27,41 +27,34 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import Words, chunks
+from tarmac.llm.words import NOT_SPACE, Words, chunks
 from tarmac.storage import write_table
 
 SPACE, END = 0x20, 0x0A
 
 
 def _grams(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol with the ``depth`` before it, packed into 64 bits, and its text.
+    """Each symbol with the ``depth`` before it, packed into 64 bits, and the symbols of each text.
 
     The oldest symbol has the highest bits. Ends stand before the start of a text.
     """
     chunk = words.chunk
     later = np.ones(len(words.starts), bool)
     later[words.bounds[:-1][words.counts > 0]] = False
-    data = chunk.data.copy()
-    keep = np.zeros(len(data) + 1, np.int8)
-    np.add.at(keep, words.starts, 1)
-    np.add.at(keep, words.ends, -1)
-    keep = np.cumsum(keep[:-1], dtype=np.int8).astype(bool)
+    data, keep = chunk.data.copy(), NOT_SPACE[chunk.data]
     gaps = words.starts[later] - 1
     data[gaps], keep[gaps] = SPACE, True
     sizes = chunk.per_text(keep)
     # One run of symbols: before each text ``depth`` ends, after it one.
-    start = np.cumsum(sizes + depth + 1) - sizes - 1
-    run = np.full(int((sizes + depth + 1).sum()), END, np.uint8)
-    owner = np.repeat(np.arange(chunk.size), sizes + 1)
-    place = np.arange(len(owner)) + np.repeat(start - (np.cumsum(sizes + 1) - sizes - 1), sizes + 1)
-    last = np.cumsum(sizes + 1) - 1
-    inner = np.ones(len(owner), bool)
-    inner[last] = False
-    run[place[inner]] = data[keep]
-    packed = np.zeros(len(run), np.uint64)
-    for back in range(depth + 1):
-        packed[back:] |= run[: len(run) - back].astype(np.uint64) << np.uint64(8 * back)
-    return packed[place], owner
+    before, inside, after = np.arange(3, dtype=np.uint8)
+    lengths = np.column_stack([np.full_like(sizes, depth), sizes, np.ones_like(sizes)])
+    role = np.repeat(np.tile([before, inside, after], chunk.size), lengths.ravel())
+    packed = np.full(len(role), END, np.uint64)
+    packed[role == inside] = data[keep]
+    for known in (1, 2, 4):
+        packed[known:] |= packed[:-known] << np.uint64(8 * known)
+    packed &= np.uint64((1 << 8 * (depth + 1)) - 1)
+    return packed[role != before], sizes + 1
 
 
 class SuffixTree:
@@ -216,8 +209,8 @@ def score_texts(
             for c in chunks(batch["text"], 1 << 20):
                 split = c.split()
                 owner, h = split.owners(), split.hashes()
-                grams, symbol_owner = _grams(split, depth)
-                likelihood = np.bincount(symbol_owner, tree.value.log10(grams), c.size)
+                grams, symbols = _grams(split, depth)
+                likelihood = np.add.reduceat(tree.value.log10(grams), np.cumsum(symbols) - symbols, dtype=float)
                 at = np.minimum(np.searchsorted(known_words, h), max(len(known_words) - 1, 0))
                 hit = known_words[at] == h if len(known_words) else np.zeros(len(h), bool)
                 sums = np.bincount(owner[hit], logs[at[hit]], c.size)
