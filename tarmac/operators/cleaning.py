@@ -23,14 +23,6 @@ from tarmac.sources.flights import LINEAGE_COLUMNS, RAW_COLUMNS, TEXT_COLUMNS
 
 NUMERIC_COLUMNS = [c for c in RAW_COLUMNS if c not in TEXT_COLUMNS]
 
-# Known only after take-off, or identifiers: never used to predict arrival delay,
-# and dropped before the completeness check so their nulls never remove a row.
-POST_DEPARTURE_COLUMNS = [
-    "ArrTime", "ActualElapsedTime", "AirTime", "TaxiIn", "Diverted",
-    "CarrierDelay", "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay",
-]
-IDENTIFIER_COLUMNS = ["Year", "TailNum", "CancellationCode", "UniqueCarrier", "DayofMonth", "FlightNum"]
-
 # Columns that must be present for a row to enter the clean table.
 REQUIRED_COLUMNS = [
     "Month", "DayOfWeek", "DepTime", "CRSDepTime", "CRSArrTime", "CRSElapsedTime",

@@ -61,12 +61,18 @@ def fixed_size_sample(clean: DataFrame, n: int = 5000, seed: int = 1) -> DataFra
     """Exactly ``min(n, rows)`` rows drawn uniformly without replacement.
 
     The rows with the ``n`` smallest seeded 60-bit key hashes (ties by key),
-    so the sample is the same whatever the partitioning. Spark plans this
-    as a per-partition top-``n`` followed by one merge of at most
-    ``n * partitions`` rows.
+    so the sample is the same whatever the partitioning. Row counts per hash
+    bucket locate the bucket of the last row; only rows up to it are ordered.
     """
+    bucket = F.shiftright(key_hash60(seed), 60 - BUCKET_BITS)
+    counts = clean.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).orderBy("b").collect()
+    last, held = -1, 0
+    for r in counts:
+        if held >= int(n):
+            break
+        last, held = r["b"], held + r["n"]
     order = [key_hash60(seed), F.col("src_file"), F.col("src_line")]
-    return clean.orderBy(*order).limit(int(n))
+    return clean.where(bucket <= last).orderBy(*order).limit(int(n))
 
 
 def fixed_size_sample_sql(source_sql: str, n: int = 5000, seed: int = 1) -> str:

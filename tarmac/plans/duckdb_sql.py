@@ -378,3 +378,47 @@ BY_QUERY = {
     "export_features": EXPORT_FEATURES_SQL,
     "fit_apply_features": FIT_APPLY_FEATURES_SQL,
 }
+
+# Delivered lines, each once.
+DEDUPLICATED_FLIGHTS_SQL = f"SELECT DISTINCT ON (src_file, src_line) * FROM ({TYPED_FLIGHTS_SQL}) lines"
+
+CARRIER_DELAY_PROFILE_SQL = f"""
+SELECT UniqueCarrier, any_value(description) AS carrier_name, count(*) AS n_flights,
+  min(ArrDelay) AS min_arr_delay, avg(ArrDelay) AS avg_arr_delay, max(ArrDelay) AS max_arr_delay,
+  min(DepDelay) AS min_dep_delay, avg(DepDelay) AS avg_dep_delay, max(DepDelay) AS max_dep_delay
+FROM ({DEDUPLICATED_FLIGHTS_SQL}) d LEFT JOIN carriers ON code = UniqueCarrier
+WHERE Cancelled = 0 GROUP BY UniqueCarrier
+"""
+
+DELIVERY_LAG_REPORT_SQL = """
+SELECT *, date_diff('day', last_flight_date, CAST(loaded_at AT TIME ZONE 'UTC' AS DATE))::INTEGER AS lag_days FROM (
+  SELECT src_file, contains(src_file, '_resend') AS resend, count(DISTINCT src_line) AS n_lines,
+    min(try_cast(Year || '-' || Month || '-' || DayofMonth AS DATE)) AS first_flight_date,
+    max(try_cast(Year || '-' || Month || '-' || DayofMonth AS DATE)) AS last_flight_date,
+    max(loaded_at) AS loaded_at
+  FROM flights GROUP BY src_file) files
+"""
+
+# Each flight with the flights of earlier days from the same origin.
+DELAY_HISTORY_FEATURES_SQL = f"""
+WITH clean AS (
+  SELECT src_file, src_line, Origin, Origin || '_' || Dest AS route, ArrDelay, make_date(Year, Month, DayofMonth) AS day
+  FROM ({DEDUPLICATED_FLIGHTS_SQL}) d SEMI JOIN ({CLEAN_FLIGHTS_SQL}) c USING (src_file, src_line))
+SELECT a.src_file, a.src_line, count(b.day) AS origin_n, avg(b.ArrDelay) AS origin_avg_delay,
+  count(b.day) FILTER (b.route = a.route) AS route_n, avg(b.ArrDelay) FILTER (b.route = a.route) AS route_avg_delay
+FROM clean a LEFT JOIN clean b ON b.Origin = a.Origin AND b.day < a.day
+GROUP BY a.src_file, a.src_line
+"""
+
+# Each flight with the last flight that brought its aircraft in.
+INBOUND_DELAY_FEATURES_SQL = f"""
+WITH flown AS (SELECT * FROM ({DEDUPLICATED_FLIGHTS_SQL}) d WHERE Cancelled = 0)
+SELECT a.src_file, a.src_line,
+  arg_max(b.ArrDelay, (b.CRSArrTime, b.src_file, b.src_line)) AS inbound_delay,
+  ((a.CRSDepTime // 100) * 60 + a.CRSDepTime % 100
+    - max((b.CRSArrTime // 100) * 60 + b.CRSArrTime % 100))::INTEGER AS ground_minutes
+FROM flown a LEFT JOIN flown b ON a.TailNum = b.TailNum AND a.TailNum NOT IN ('0', 'UNKNOW')
+  AND a.Year = b.Year AND a.Month = b.Month AND a.DayofMonth = b.DayofMonth AND b.Dest = a.Origin
+  AND b.ArrDelay IS NOT NULL AND b.CRSArrTime > b.CRSDepTime AND b.CRSArrTime <= a.CRSDepTime
+GROUP BY a.src_file, a.src_line, a.CRSDepTime
+"""

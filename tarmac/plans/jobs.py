@@ -7,17 +7,24 @@ are those of the delay study.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
-from tarmac.operators import models, profiling, sampling, stats, tuning
+from tarmac.operators import history, models, profiling, sampling, stats, tuning
 from tarmac.operators.cleaning import clean_flights_keeping
 from tarmac.operators.cleaning import retention_report as _retention
 from tarmac.operators.fixed_effects import absorbed_ols_scan
 from tarmac.plans.export import export_features as _export
-from tarmac.storage import new_path, write_table
+from tarmac.operators.joins import join_small
+from tarmac.storage import new_path, reuse_or_write, write_table
 from tarmac.plans.study import (
+    RULES,
+    flights_fingerprint,
     reference_table,
     clean_table,
     persisted_split,
@@ -46,6 +53,16 @@ def retention_report(spark: SparkSession, folder: str) -> DataFrame:
     return _retention(typed_flights(spark, folder))
 
 
+def deduplicated_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw lines without those that were loaded twice."""
+    return history.deduplicated_flights(typed_flights(spark, folder))
+
+
+def delivery_lag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after its last flight each delivered file was loaded."""
+    return history.delivery_lag_report(typed_flights(spark, folder))
+
+
 # ------------------------------------------------------------- the baseline
 
 
@@ -105,6 +122,11 @@ def origin_distance_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.origin_distance_profile(typed_flights(spark, folder))
 
 
+def carrier_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Flown flights and delays per carrier, with its name."""
+    return history.carrier_delay_profile(typed_flights(spark, folder), reference_table(spark, folder, "carriers"))
+
+
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct values per clean-table column."""
     return profiling.approx_distinct_counts(clean_table(spark, folder))
@@ -165,7 +187,7 @@ def label_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def pearson_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise Pearson correlations of the clean numeric columns."""
-    return stats.pearson_matrix(clean_table(spark, folder))
+    return stats.pearson_matrix(written_clean_table(spark, folder))
 
 
 def sample_correlation_matrix(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
@@ -175,7 +197,7 @@ def sample_correlation_matrix(spark: SparkSession, folder: str, fraction: float
 
 def spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise Spearman rank correlations of the clean numeric columns."""
-    return stats.spearman_matrix(clean_table(spark, folder))
+    return stats.spearman_matrix(written_clean_table(spark, folder))
 
 
 def trend_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,6 +214,16 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- features
 
 
+def delay_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay record of each clean flight's origin and route up to the day before."""
+    return history.delay_history_features(typed_flights(spark, folder))
+
+
+def inbound_delay_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay of the flight that brought each flight's aircraft in."""
+    return history.inbound_delay_features(typed_flights(spark, folder))
+
+
 def daypart_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Day parts of the scheduled and actual clock times of clean rows."""
     return feat.daypart_buckets(clean_table(spark, folder))
@@ -403,6 +435,24 @@ def cv_random_forest(spark: SparkSession, folder: str, set_name: str = "X1", par
     return _cv_job(spark, folder, "RF", set_name, parallelism, cols)
 
 
+def custom_grid_tuning(spark: SparkSession, folder: str, family: str = "GBR", set_name: str = "X1",
+                       grid: dict[str, list] | None = None, parallelism: int | None = None) -> DataFrame:
+    """Cross-validation of a model family over a grid of the caller's choice.
+
+    ``grid`` maps parameters to values; points are numbered with the last
+    parameter varying fastest. Other parameters keep the family's defaults.
+    """
+    points = tuning.grid_points(family, grid or {"max_depth": [2, 10], "max_bins": [10, 20]})
+    rows = tuning.cross_validate(training_rows(persisted_split(spark, folder)), set_name,
+                                 [tuning.DEFAULTS[family] | p for p in points], tuning.FAMILIES[family][1],
+                                 parallelism=parallelism)
+    return spark.createDataFrame(
+        [(i, name, float(value), r["avg_rmse"], r["chosen"])
+         for i, (p, r) in enumerate(zip(points, rows), 1) for name, value in p.items()],
+        "point int, parameter string, value double, avg_rmse double, chosen boolean",
+    )
+
+
 def holdout_tuning(spark: SparkSession, folder: str, set_name: str = "X1", parallelism: int | None = None) -> DataFrame:
     """Linear regression tuned on one 75/25 validation split of the training rows."""
     split = persisted_split(spark, folder)
@@ -425,17 +475,21 @@ def comparison_table(spark: SparkSession, folder: str, sets="all", models_="all"
                      parallelism: int | None = None) -> DataFrame:
     """The model comparison as a table in the work folder, computed once per input.
 
-    The best-model and metric reports of one comparison read this table
-    instead of tuning every family again.
+    Each feature set and model is written when it is ready, so a stopped
+    comparison goes on where it was, and the best-model and metric reports
+    read the same tables instead of tuning every family again.
     """
-    from tarmac.plans.study import flights_fingerprint
-    from tarmac.storage import reuse_or_write
-    key = repr(("comparison", flights_fingerprint(spark, folder), feat.resolve_sets(sets),
-                tuning.resolve_models(models_)))
-    return reuse_or_write(
-        spark, "comparison", key,
-        lambda: _comparison(spark, persisted_split(spark, folder), sets, models_, parallelism).coalesce(1),
-    )
+    split, source = persisted_split(spark, folder), flights_fingerprint(spark, folder)
+
+    def part(pick: tuple[str, str]) -> DataFrame:
+        key = repr(("comparison", RULES, source, *pick))
+        return reuse_or_write(spark, "comparison", key,
+                              lambda: _comparison(spark, split, [pick[0]], [pick[1]], parallelism).coalesce(1))
+
+    # Two at a time: while one ends with few fits left, the other keeps the cores busy.
+    with ThreadPoolExecutor(2) as pool:
+        parts = list(pool.map(part, product(feat.resolve_sets(sets), tuning.resolve_models(models_))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def compare_models(spark: SparkSession, folder: str, sets: str | list[str] = "all",
@@ -461,9 +515,14 @@ SCAN_SETS = ["X1", "X2", "N3", "N4", "N5", "N6"]
 
 
 def linear_feature_set_scan(spark: SparkSession, folder: str, sets: list[str] = tuple(SCAN_SETS)) -> DataFrame:
-    """Exact least squares on each feature set (route sets included), scored on test rows."""
+    """Exact least squares on each feature set (route sets included), scored on the same test rows.
+
+    Those have a speed, and a route on which a training row has one.
+    """
     split = persisted_split(spark, folder)
-    rows = absorbed_ols_scan(training_rows(split), test_rows(split), {s: feat.feature_set(s) for s in sets})
+    routes = training_rows(split).where("Speed IS NOT NULL").select("OrigDest").distinct()
+    test = join_small(test_rows(split).where("Speed IS NOT NULL"), routes, "OrigDest", "left_semi")
+    rows = absorbed_ols_scan(training_rows(split), test, {s: feat.feature_set(s) for s in sets})
     return spark.createDataFrame(
         [(r["feature_set"], r["n"], r["r2"], r["mae"], r["rmse"]) for r in rows],
         "feature_set string, n_test bigint, r2 double, mae double, rmse double",

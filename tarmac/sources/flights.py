@@ -4,9 +4,9 @@ Every delivered line carries the 29 columns of the public on-time format,
 then ``src_file`` and ``src_line`` (which together identify a delivered
 line; a line loaded twice repeats exactly) and ``loaded_at``.
 
-Columns are always bound by name. Parquet binds by name natively; CSV is
-read as text with its header and then selected by name, so a file with
-reordered columns yields the same table.
+Columns are always bound by name. Parquet binds by name natively; CSV lines
+are bound by the header of their own file, so files with reordered columns
+yield the same table, also when they are read together.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.operators.joins import join_small
+from tarmac.sources.csv_lines import bind_lines, split_fields
+
 # The 29 columns of an on-time delivery, in the source's order and spelling.
 RAW_COLUMNS = [
     "Year", "Month", "DayofMonth", "DayOfWeek", "DepTime", "CRSDepTime",
@@ -28,7 +31,6 @@ RAW_COLUMNS = [
 # Columns that stay text; all the others are numbers.
 TEXT_COLUMNS = ["UniqueCarrier", "TailNum", "Origin", "Dest", "CancellationCode"]
 
-KEY_COLUMNS = ["src_file", "src_line"]
 LINEAGE_COLUMNS = ["src_file", "src_line", "loaded_at"]
 
 # Columns that deliveries store as integers; the remaining numeric columns
@@ -58,28 +60,41 @@ def read_flights(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def read_flights_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read delivered on-time CSV files by header name, every column as text.
+    """Read delivered on-time CSV files, each by its own header, every column as text.
 
     ``NA`` markers stay text here; :func:`tarmac.operators.cleaning.type_raw_flights`
     turns them (and any bad number) into nulls. ``src_file`` is the file the
     line came from. ``src_line`` and ``loaded_at`` are taken from the file when
-    it has them, else left null (CSV carries no line numbers).
+    it has them, else left null (CSV carries no line numbers). A column that a
+    file lacks is null; lines with more or fewer fields than their header are left out.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    text = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    present = set(text.columns)
-    missing = [c for c in RAW_COLUMNS if c not in present]
-    if missing:
-        raise ValueError(f"delivery lacks columns: {missing}")
-    cols = [F.col(c) for c in RAW_COLUMNS]
-    cols.append(F.col("src_file") if "src_file" in present else F.col("_metadata.file_path").alias("src_file"))
-    cols.append(F.col("src_line").try_cast("bigint").alias("src_line") if "src_line" in present
-                else F.lit(None).cast("bigint").alias("src_line"))
-    cols.append(F.col("loaded_at").try_cast("timestamp").alias("loaded_at") if "loaded_at" in present
-                else F.lit(None).cast("timestamp").alias("loaded_at"))
-    return text.select(*cols)
+    lines = spark.read.text(path).select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"))
+    # Only a header names these columns.
+    names = F.transform(split_fields(F.col("text")), lambda f: F.trim(F.replace(f, F.lit('"'), F.lit(""))))
+    is_header = F.col("text").contains("ArrDelay") & F.forall(F.array(*map(F.lit, ["ArrDelay", "Origin", "Dest"])),
+                                                              lambda c: F.array_contains(names, c))
+    headers = lines.where(is_header).groupBy("file").agg(F.min("text").alias("header"))
+    bound = bind_lines(join_small(lines.where(~is_header & (F.col("text") != "")), headers, "file"), RAW_COLUMNS + LINEAGE_COLUMNS)
+    return bound.where(~F.col("rejected")).select(
+        *RAW_COLUMNS,
+        F.coalesce("src_file", "file").alias("src_file"),
+        F.col("src_line").try_cast("bigint").alias("src_line"),
+        F.col("loaded_at").try_cast("timestamp").alias("loaded_at"),
+    )
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from ``folder`` (e.g. airports, planes)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def flights_from_lines(lines: DataFrame) -> DataFrame:
+    """Raw flights from CSV lines that carry their file's header, with ``rejected``.
+
+    ``lines`` has ``line_id``, ``csv_file``, ``header`` and ``text``. Missing
+    text values, marked ``NA``, become null; numbers are parsed later.
+    """
+    text = {c: F.nullif(F.col(c), F.lit("NA")) for c in TEXT_COLUMNS}
+    return bind_lines(lines, RAW_COLUMNS).withColumns(text).select(
+        *RAW_COLUMNS, F.col("csv_file").alias("src_file"), F.col("line_id").alias("src_line"), "rejected"
+    )

@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB result as multisets of rows."""
 
+import datetime
 import math
 
 import pandas as pd
@@ -12,6 +13,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return round(v, digits)
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
