@@ -100,7 +100,7 @@ def _with_features(docs: DataFrame, stems: np.ndarray, weights: np.ndarray) -> D
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_rates(c, stems, weights) for c in chunks(batch["text"])]
+            parts = [_rates(c, stems, weights) for c in chunks(batch["text"], 1 << 20)]
             rates = np.concatenate(parts) if parts else np.zeros((0, len(names)))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *(pa.array(rates[:, i], pa.float64()) for i in range(len(names)))],
@@ -121,7 +121,7 @@ def learn_stems(sample: DataFrame, limit: int = 5000, least: int = 3) -> tuple[n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label = batch["label"].to_numpy(zero_copy_only=False)
-            for c in chunks(batch["text"]):
+            for c in chunks(batch["text"], 1 << 20):
                 words = c.split(ALPHANUMERIC)
                 owner = words.owners()
                 pairs = np.concatenate([np.column_stack([h[m], owner[m].astype(np.uint64)]) for m, h in _stem_hashes(words)])
