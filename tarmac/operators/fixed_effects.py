@@ -58,7 +58,7 @@ def absorbed_ols_metrics(train: DataFrame, test: DataFrame, columns: list[str])
     fit = fit_one_hot(train)
     tr = apply_one_hot(train, fit, drop_unseen_routes=True).where(F.col(LABEL).isNotNull())
     te = apply_one_hot(test, fit, drop_unseen_routes=True)
-    return _fit_encoded(tr, te, columns, fit.widths)
+    return encoded_ols_metrics(tr, te, columns, fit.widths)
 
 
 def absorbed_ols_scan(train: DataFrame, test: DataFrame, sets: dict[str, list[str]]) -> list[dict]:
@@ -76,7 +76,7 @@ def absorbed_ols_scan(train: DataFrame, test: DataFrame, sets: dict[str, list[st
     try:
         out = []
         for name, columns in sets.items():
-            row = _fit_encoded(tr, te, columns, fit.widths).first().asDict()
+            row = encoded_ols_metrics(tr, te, columns, fit.widths).first().asDict()
             out.append({"feature_set": name, **row})
         return out
     finally:
@@ -84,7 +84,8 @@ def absorbed_ols_scan(train: DataFrame, test: DataFrame, sets: dict[str, list[st
         te.unpersist()
 
 
-def _fit_encoded(tr: DataFrame, te: DataFrame, columns: list[str], widths: dict) -> DataFrame:
+def encoded_ols_metrics(tr: DataFrame, te: DataFrame, columns: list[str], widths: dict) -> DataFrame:
+    """Test metrics of a least-squares fit with intercept on rows that hold one-hot values as slot numbers."""
     design = design_columns(columns, widths)
     used = [c for c in columns if c not in widths]
     tr = tr.dropna(subset=used)

@@ -233,8 +233,9 @@ def trend_lines(clean: DataFrame, x: str = "ArrDelay", ys: list[str] = ("TaxiOut
     return row.select(F.inline(F.array(*entries)))
 
 
-def regression_metrics(scored: DataFrame, label: str = "ArrDelay", prediction: str = "prediction") -> DataFrame:
-    """``n, r2, mae, rmse, mse`` of predictions in one pass.
+def regression_metrics(scored: DataFrame, label: str = "ArrDelay", prediction: str = "prediction",
+                       by: list[str] = ()) -> DataFrame:
+    """``n, r2, mae, rmse, mse`` of predictions in one pass, for each value of ``by`` if given.
 
     Rows with a null label or prediction are skipped. ``r2`` is
     ``1 - SSE / SST``, null when the label is constant.
@@ -242,13 +243,14 @@ def regression_metrics(scored: DataFrame, label: str = "ArrDelay", prediction: s
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
     used = scored.where(y.isNotNull() & p.isNotNull())
-    agg = used.agg(
+    agg = used.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((y - p) * (y - p)).alias("mse"),
         F.avg(F.abs(y - p)).alias("mae"),
         F.var_pop(y).alias("var_y"),
     )
     return agg.select(
+        *by,
         F.col("n").cast("bigint").alias("n"),
         F.when(F.col("var_y") > 0, 1.0 - F.col("mse") / F.col("var_y")).alias("r2"),
         "mae",

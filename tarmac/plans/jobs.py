@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
-from tarmac.operators import history, models, profiling, sampling, stats, tuning
+from tarmac.operators import forecast, history, models, profiling, sampling, stats, tuning
 from tarmac.operators.cleaning import clean_flights_keeping
 from tarmac.operators.cleaning import retention_report as _retention
 from tarmac.operators.fixed_effects import absorbed_ols_scan
@@ -529,6 +529,16 @@ def linear_feature_set_scan(spark: SparkSession, folder: str, sets: list[str] =
     )
 
 
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month's flights predicted by a fit on all earlier months."""
+    return forecast.walk_forward_backtest(typed_flights(spark, folder))
+
+
+def predeparture_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest year's delays predicted before departure, beside a prediction at take-off."""
+    return forecast.predeparture_forecast(write_table(forecast.forecast_rows(typed_flights(spark, folder)), "forecast-rows"))
+
+
 # ------------------------------------------------------------------ the run
 
 
