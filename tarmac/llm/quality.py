@@ -127,8 +127,8 @@ def score_quality(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [model.value.scores(_term_counts(c)) for c in chunks(batch["text"])]
-            found = np.concatenate(parts) if parts else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=schema.names)
+            for c in chunks(batch["text"]):
+                found = model.value.scores(_term_counts(c))
+                yield pa.RecordBatch.from_arrays([*batch.slice(c.first, c.size).columns, pa.array(found, pa.float64())], names=schema.names)
 
     return docs.mapInArrow(score, schema).withColumn("is_good", F.col("quality_score") >= threshold)

@@ -100,12 +100,12 @@ def _with_features(docs: DataFrame, stems: np.ndarray, weights: np.ndarray) -> D
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_rates(c, stems, weights) for c in chunks(batch["text"], 1 << 20)]
-            rates = np.concatenate(parts) if parts else np.zeros((0, len(names)))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *(pa.array(rates[:, i], pa.float64()) for i in range(len(names)))],
-                names=[*batch.schema.names, *names],
-            )
+            for c in chunks(batch["text"]):
+                rates = _rates(c, stems, weights)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(c.first, c.size).columns, *(pa.array(rates[:, i], pa.float64()) for i in range(len(names)))],
+                    names=[*batch.schema.names, *names],
+                )
 
     return docs.mapInArrow(add, schema)
 
@@ -121,7 +121,7 @@ def learn_stems(sample: DataFrame, limit: int = 5000, least: int = 3) -> tuple[n
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label = batch["label"].to_numpy(zero_copy_only=False)
-            for c in chunks(batch["text"], 1 << 20):
+            for c in chunks(batch["text"]):
                 words = c.split(ALPHANUMERIC)
                 owner = words.owners()
                 pairs = np.concatenate([np.column_stack([h[m], owner[m].astype(np.uint64)]) for m, h in _stem_hashes(words)])
@@ -168,10 +168,12 @@ def score_toxicity(
         scored = docs.withColumn("toxicity", F.lit(float(share)))
     else:
         rows = assembler.transform(fitted)
+        learned = rows.where("part = 2").repartition(1, "part").sortWithinPartitions("doc_id").cache()
         trees = GBTClassifier(
             featuresCol="feature_vector", labelCol="label", predictionCol="tree_class",
             maxDepth=3, maxIter=20, stepSize=0.2, minInstancesPerNode=5, seed=7,
-        ).setRawPredictionCol("tree_margins").setProbabilityCol("tree_shares").fit(rows.where("part = 2").repartition(1, "part").sortWithinPartitions("doc_id").cache())
+        ).setRawPredictionCol("tree_margins").setProbabilityCol("tree_shares").fit(learned)
+        learned.unpersist()
         margin = vector_to_array("tree_shares")[1]
         held = trees.transform(rows.where("part = 3")).withColumn("margin", margin)
         curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="toxicity").fit(held)

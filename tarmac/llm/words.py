@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once (a longer single text is a chunk of its own).
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 # A polynomial hash modulo 2**64: one random weight per byte value and
 # an odd base, whose inverse makes the hash of a word independent of its place.
