@@ -9,6 +9,8 @@ written as Parquet and read again, so a lost executor never repeats a stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,19 +22,37 @@ from tarmac.llm.toxicity import score_toxicity
 from tarmac.operators.joins import join_small
 from tarmac.storage import write_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Rows handed to a Python worker at once.
+TEXTS_PER_BATCH = 1000
 
+
+def small_batches(stage: Stage) -> Stage:
+    """Let the session hand texts to Python in small batches: executors hold several copies of a batch off the heap."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below 0.7."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return score_toxicity(docs, labels, threshold=0.7).where("NOT is_toxic").select(*docs.columns)
 
 
+@small_batches
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that more neighbours call good than poor."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return score_quality(docs, labels, threshold=0.5).where("is_good").select(*docs.columns)
 
 
+@small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent of its five-word shingles."""
     found = write_table(jaccard_components(docs, n=5, percent=80), "near-copies")
@@ -40,12 +60,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return join_small(docs, copies, "doc_id", "left_anti", max_rows=4_000_000).select(*docs.columns)
 
 
+@small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any ten-word passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return mark_benchmark_passages(docs, benchmark, window=10).where("n_hit = 0").select(*docs.columns)
 
 
+@small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of 4096 tokens."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
