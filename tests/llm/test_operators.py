@@ -155,6 +155,20 @@ def test_likelihoods(spark, docs):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+def test_likelihoods_are_the_same_by_join_and_from_memory(spark, docs):
+    held, joined = ({r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 2 == 0, **limits).collect()} for limits in ({}, {"frequent_words": 0, "frequent_grams": 0}))
+    for i, r in held.items():
+        assert (joined[i].n_known, joined[i].base_score, joined[i].score) == (r.n_known, pytest.approx(r.base_score), pytest.approx(r.score, rel=1e-5))
+
+
+def test_rare_contexts_stay_known_in_a_large_corpus(spark):
+    # Repetitive filler made up for the test: 13 million symbols beside 24 copies of one phrase.
+    filler = spark.range(13).select(F.col("id").alias("doc_id"), F.expr("repeat('zz ', 350000)").alias("text"))
+    phrase = spark.range(100, 125).select(F.col("id").alias("doc_id"), F.lit("quick brown fox").alias("text"))
+    found = score_texts(filler.union(phrase), F.col("doc_id") != 124).where("doc_id = 124").first()
+    assert found.score > -8
+
+
 def test_classifiers_on_held_out_documents(spark, medium):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     for score, label, column in ((score_toxicity, "toxic", "toxicity"), (score_quality, "quality", "quality_score")):
