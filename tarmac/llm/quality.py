@@ -1,8 +1,8 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-Texts become weighted counts of adjacent character pairs (letters folded to
-classes, marks kept apart), reduced by a truncated singular value
-decomposition to latent-semantic vectors. The labelled vectors are few by
+Texts become counts of their words and of all runs of three bytes, both hashed
+and weighted by rarity, reduced by a truncated singular value decomposition to
+latent-semantic vectors. The runs also tell apart texts without white space. The labelled vectors are few by
 construction, so they travel to every task, where blocks of documents are
 multiplied with all of them: exact cosines, no index. The nearest ones vote
 with their label, weighted by similarity.
@@ -30,35 +30,22 @@ from tarmac.llm.words import Chunk, chunks
 BLOCK = 512
 
 
-def _byte_classes() -> np.ndarray:
-    """32 classes: vowels, other letters, capitals, digits, white space, marks one by one, other scripts."""
-    marks = {c: 8 + i for i, c in enumerate(".,;:!?'\"()|*#$%&<>/@=_-+")}
-    kinds = []
-    for b in range(256):
-        c = chr(b)
-        if b >= 0x80:
-            kinds.append(0)
-        elif c in marks:
-            kinds.append(marks[c])
-        elif c.isalpha():
-            kinds.append((1 if c in "aeiou" else 2) if c.islower() else 3)
-        else:
-            kinds.append(4 if c.isdigit() else 5 if c == "\n" else 6 if c.isspace() else 7)
-    return np.array(kinds, np.int64)
-
-
-_CLASS = _byte_classes()
-TERMS = 32 * 32
+#: Hash classes of the runs of three bytes, and as many of the words.
+CLASSES = 1024
+TERMS = 2 * CLASSES
 
 
 def _term_counts(chunk: Chunk) -> np.ndarray:
-    """Log-scaled rates of character-class pairs, one row per text."""
-    kinds = _CLASS[chunk.raw]
-    pairs = kinds[:-1] * 32 + kinds[1:]
+    """Log-scaled rates of hashed byte runs and words, one row per text."""
+    raw = chunk.raw.astype(np.uint32)
+    runs = (raw[:-2] << np.uint32(16)) | (raw[1:-1] << np.uint32(8)) | raw[2:]
+    runs = ((runs * np.uint32(0x9E3779B1)) >> np.uint32(22)).astype(np.int64)
     owner = np.repeat(np.arange(chunk.size), np.diff(chunk.bounds))
-    same = owner[:-1] == owner[1:]
-    counts = np.bincount(owner[:-1][same] * TERMS + pairs[same], minlength=chunk.size * TERMS)
-    counts = counts.reshape(chunk.size, TERMS).astype(np.float32)
+    same = owner[:-2] == owner[2:]
+    words = chunk.split()
+    hashed = CLASSES + (words.hashes() >> np.uint64(54)).astype(np.int64)
+    terms = np.concatenate([owner[:-2][same] * TERMS + runs[same], words.owners() * TERMS + hashed])
+    counts = np.bincount(terms, minlength=chunk.size * TERMS).reshape(chunk.size, TERMS).astype(np.float32)
     return np.log1p(1000 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
@@ -78,7 +65,7 @@ class NeighbourVote:
         self.vectors = self.project(counts)
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        """Unit vectors; a text without character pairs has the zero vector."""
+        """Unit vectors; a text without terms has the zero vector."""
         v = (counts * self.rarity - self.centre) @ self.axes
         v[counts.sum(axis=1) == 0] = 0
         return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-12)
