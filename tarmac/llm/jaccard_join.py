@@ -124,16 +124,12 @@ def _possible_links(starts: np.ndarray, end: int, sizes: np.ndarray, shapes: np.
 
     The histograms of two sets differ by at most the number of tokens that
     only one of them has, which similar sets keep within a share of their
-    union. Groups of over ``ALL_PAIRS`` sets are chained as they are.
+    union.
     """
     found = []
     counts = np.diff(np.concatenate([starts, [end]]))
     for size in np.unique(counts).tolist():
         first = starts[counts == size]
-        if size > ALL_PAIRS:
-            at = (first[:, None] + np.arange(size)).reshape(len(first), size)
-            found.append(np.column_stack([at[:, :-1].ravel(), at[:, 1:].ravel()]))
-            continue
         i, j = np.triu_indices(size, 1)
         for block in range(0, len(first), max(1, 20_000 // max(len(i), 1))):
             some = first[block : block + max(1, 20_000 // max(len(i), 1))]
@@ -164,14 +160,18 @@ def _families(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], names=["segment", "set_id"])
 
     routed = docs.select("text").mapInArrow(route, "segment long, set_id long")
-    others = "lag(set_id) OVER w AS before, lead(set_id) OVER w AS after"
+    # Rows with another one ALL_PAIRS places before them tell the large segments, which no task has to hold.
+    near = f"lag(set_id) OVER w AS before, lead(set_id) OVER w AS after, lag(set_id, {ALL_PAIRS}) OVER w AS far_before"
     routed.createOrReplaceTempView(view := f"routed_{uuid4().hex}")
-    met = docs.sparkSession.sql(f"SELECT segment, set_id, {others} FROM {view} WINDOW w AS (PARTITION BY segment ORDER BY set_id)")
-    met = met.where("before != set_id OR after != set_id").select("segment", "set_id")
+    met = docs.sparkSession.sql(f"SELECT segment, set_id, {near} FROM {view} WINDOW w AS (PARTITION BY segment ORDER BY set_id)")
     docs.sparkSession.catalog.dropTempView(view)
+    met = write_table(met.where("before != set_id OR after != set_id").drop("after"), "segments")
+    large = met.where("far_before IS NOT NULL").select("segment").distinct()
+    chained = met.where("before != set_id").join(large, "segment", "left_semi").select(F.col("before").alias("a"), F.col("set_id").alias("b"))
+    met = met.select("segment", "set_id").join(large, "segment", "left_anti")
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links among the sets of each segment that their token histograms allow."""
+        """Links among the sets of each segment, at most ``ALL_PAIRS``, that their token histograms allow."""
         rest = None
         for batch in chain(batches, [None]):
             rows = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest is not None or batch is not None else None
@@ -189,7 +189,8 @@ def _families(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
 
     shaped = met.join(sets.select("set_id", "tokens", "histogram"), "set_id").select("segment", "set_id", "tokens", "histogram")
-    return connected_components(shaped.repartition("segment").sortWithinPartitions("segment", "set_id").mapInArrow(possible, "a long, b long"))
+    compared = shaped.repartition("segment").sortWithinPartitions("segment", "set_id").mapInArrow(possible, "a long, b long")
+    return connected_components(compared.union(chained))
 
 
 def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
