@@ -13,6 +13,7 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm.decontamination import mark_benchmark_passages
 from tarmac.llm.jaccard_join import jaccard_components
@@ -55,9 +56,11 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 @small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent of its five-word shingles."""
-    found = write_table(jaccard_components(docs, n=5, percent=80), "near-copies")
-    copies = found.where("doc_id != component_id").select("doc_id")
-    return join_small(docs, copies, "doc_id", "left_anti", max_rows=4_000_000).select(*docs.columns)
+    # Ids may repeat or be null; row numbers, fixed by writing them, tell the rows apart.
+    rows = write_table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    found = write_table(jaccard_components(rows.select(F.col("row").alias("doc_id"), "doc.text"), n=5, percent=80), "near-copies")
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("row"))
+    return join_small(rows, copies, "row", "left_anti", max_rows=4_000_000).select("doc.*")
 
 
 @small_batches
