@@ -15,11 +15,13 @@ from tarmac.llm.decontamination import mark_benchmark_passages
 from tarmac.llm.fingerprints import compare_with_edits
 from tarmac.llm.jaccard_join import jaccard_components
 from tarmac.llm.labelled import fold
+from tarmac.llm.lexical_search import rank_documents
 from tarmac.llm.packing import pack
 from tarmac.llm.quality import score_quality
 from tarmac.llm.sharding import shard_by_curve
 from tarmac.llm.suffix_tree import score_texts
 from tarmac.llm.toxicity import score_toxicity
+from tarmac.llm.vector_search import nearest_neighbours
 from tarmac.llm.warc import read_archives, write_archives
 from tarmac.storage import new_path
 
@@ -88,3 +90,13 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), limit=20)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, limit=20)
