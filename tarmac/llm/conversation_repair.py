@@ -96,33 +96,32 @@ def _faults(keyed: DataFrame) -> DataFrame:
     return marked.withColumn("fault", F.when((F.col("fault") != BLANK) & (F.col("copy") > 1), DUPLICATE).otherwise(F.col("fault")))
 
 
-def _conversations(frame: pd.DataFrame) -> Iterator[tuple[str | None, pd.DataFrame]]:
-    """Consecutive rows of the same conversation."""
-    conv = frame["conv"]
-    changes = (conv != conv.shift()) & ~(conv.isna() & conv.shift().isna())
-    starts = [*{0, *changes.to_numpy().nonzero()[0].tolist()}] if len(frame) else []
-    starts.sort()
-    for at, to in zip(starts, [*starts[1:], len(frame)]):
-        own = conv.iloc[at]
-        yield (None if pd.isna(own) else own), frame.iloc[at:to]
+def _rows(frame: pd.DataFrame) -> Iterator[tuple]:
+    """Rows as tuples, missing texts as None."""
+    columns = [c.where(c.notna(), None) if c.dtype == object else c for _, c in frame.items()]
+    return zip(*(c.tolist() for c in columns))
 
 
 def _look_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Runs of best edits from turns that come last first; ``run`` falls towards the conversation's start."""
     current, ahead, run = object(), AT_END, 0
     for batch in batches:
-        rows = []
-        for conv, turns in _conversations(batch):
+        found = []
+        edits, faults, key = bytearray(), bytearray(), ()
+        for conv, *key_here, fault in _rows(batch[["conv", *ORDER, "fault"]]):
             if conv != current:
+                if edits:
+                    found.append((current, *key, run, bytes(edits[::-1]), bytes(faults[::-1])))
                 current, ahead, run = conv, AT_END, 0
-            edits = bytearray()
-            for fault, role in zip(turns["fault"].tolist(), turns["role"].tolist()):
-                ahead, edit = best_edits(ahead, fault, role[:1])
-                edits.append(edit)
-            run -= 1
-            faults = bytes(turns["fault"].tolist())
-            rows.append((conv, *(turns[c].iloc[-1] for c in ORDER), run, bytes(edits[::-1]), faults[::-1]))
-        yield pd.DataFrame(rows, columns=["conv", *ORDER, "run", "edits", "faults"])
+                edits, faults = bytearray(), bytearray()
+            ahead, edit = best_edits(ahead, fault, key_here[2][:1])
+            edits.append(edit)
+            faults.append(fault)
+            key = key_here
+        if edits:
+            found.append((current, *key, run, bytes(edits[::-1]), bytes(faults[::-1])))
+        run -= 1
+        yield pd.DataFrame(found, columns=["conv", *ORDER, "run", "edits", "faults"])
 
 
 class _Walk:
@@ -168,15 +167,14 @@ def _walk_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     walk = None
     for batch in batches:
         rows: list[tuple] = []
-        for conv, turns in _conversations(batch):
+        for conv, *turn, edits, faults in _rows(batch[["conv", "has_turn", "turn", "role", "text", "edits", "faults"]]):
             if walk is None or conv != walk.conv:
                 rows.extend(walk.end() if walk else ())
                 walk = _Walk(conv)
-            for edits, faults, *turn in turns[["edits", "faults", "has_turn", "turn", "role", "text"]].itertuples(index=False, name=None):
-                if edits is not None:
-                    walk.learn(edits, faults)
-                else:
-                    rows.extend(walk.turn(*turn))
+            if edits is not None:
+                walk.learn(edits, faults)
+            else:
+                rows.extend(walk.turn(*turn))
         yield pd.DataFrame(rows, columns=REPAIRED)
     if walk:
         yield pd.DataFrame(list(walk.end()), columns=REPAIRED)
@@ -239,12 +237,11 @@ def _report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     report = None
     for batch in batches:
         done = []
-        for conv, edits in _conversations(batch):
+        for conv, *edit in _rows(batch[["conv", "edit", "role", "text", "has_turn", "turn", "old_role", "fault"]]):
             if report is None or conv != report.conv:
                 done.extend([report.row()] if report else [])
                 report = _Report(conv)
-            for edit in edits[["edit", "role", "text", "has_turn", "turn", "old_role", "fault"]].itertuples(index=False, name=None):
-                report.add(*edit)
+            report.add(*edit)
         yield pd.DataFrame(done, columns=REPORT)
     if report:
         yield pd.DataFrame([report.row()], columns=REPORT)
