@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.storage import write_table
@@ -48,15 +48,22 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1) if len(column) else np.zeros((0, 0))
 
 
-def neighbour_graph(vectors: np.ndarray, degree: int) -> np.ndarray:
-    """The ``degree`` nearest other vectors of each."""
-    found, degree = [], min(degree, len(vectors) - 1)
-    small = vectors.astype(np.float32)
-    for at in range(0, len(vectors), AT_ONCE):
-        products = small[at : at + AT_ONCE] @ small.T
-        products[np.arange(len(products)), at + np.arange(len(products))] = -np.inf
-        found.append(np.argpartition(-products, degree - 1, axis=1)[:, :degree] if degree else np.zeros((len(products), 0), int))
-    return np.concatenate(found)
+def neighbour_graph(spark: SparkSession, vectors: np.ndarray, degree: int) -> np.ndarray:
+    """The ``degree`` nearest other vectors of each, found by tasks that hold all of them."""
+    shared, degree = spark.sparkContext.broadcast(vectors.astype(np.float32)), min(degree, len(vectors) - 1)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, AT_ONCE):
+                rows = batch["id"][at : at + AT_ONCE].to_numpy()
+                products = shared.value[rows] @ shared.value.T
+                products[np.arange(len(rows)), rows] = -np.inf
+                near = np.argpartition(-products, degree - 1, axis=1)[:, :degree]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(list(near), pa.list_(pa.int64()))], names=["id", "near"])
+
+    tasks = -(-len(vectors) // (4 * AT_ONCE))
+    found = spark.range(0, len(vectors), 1, tasks).mapInArrow(find, "id long, near array<long>").toArrow().sort_by("id")
+    return found["near"].combine_chunks().flatten().to_numpy().reshape(-1, degree)
 
 
 def balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 10, slack: float = 1.1) -> np.ndarray:
@@ -103,12 +110,12 @@ class Router:
         return np.argsort(-(vectors @ self.weights.T + self.offsets), axis=1, kind="stable")
 
 
-def learn_router(spark, sample: np.ndarray, degree: int = 10) -> Router:
+def learn_router(spark: SparkSession, sample: np.ndarray, degree: int = 10) -> Router:
     """Cut the sample's neighbour graph into parts and learn to tell them apart."""
     parts = max(1, len(sample) // PART_SIZE)
     if parts == 1:
         return Router(np.zeros((1, sample.shape[1])), np.zeros(1))
-    part = balanced_parts(sample, neighbour_graph(sample, degree), parts)
+    part = balanced_parts(sample, neighbour_graph(spark, sample, degree), parts)
     rows = spark.createDataFrame(pa.table({"vector": pa.array(list(sample)), "part": pa.array(part.astype(float))}))
     rows = rows.select(array_to_vector("vector").alias("features"), "part")
     model = LogisticRegression(labelCol="part", family="multinomial", maxIter=60, regParam=1e-4).fit(rows)

@@ -56,11 +56,11 @@ def test_recall_over_partitions(spark, monkeypatch):
     assert found.keys() == wanted.keys() and recall(found, wanted) > 0.92
 
 
-def test_parts_are_balanced_and_keep_neighbours_together():
+def test_parts_are_balanced_and_keep_neighbours_together(spark):
     rng = np.random.default_rng(3)
     vectors = np.repeat(rng.normal(size=(8, 12)), 100, axis=0) + 0.1 * rng.normal(size=(800, 12))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    graph = neighbour_graph(vectors, 10)
+    graph = neighbour_graph(spark, vectors, 10)
     part = balanced_parts(vectors, graph, 8)
     assert np.bincount(part).max() <= 110 and (part[graph] == part[:, None]).mean() > 0.8
 
