@@ -16,10 +16,8 @@ rows are packed once each; an empty table gives no pieces.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,59 +26,117 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tarmac.llm.words import NOT_SPACE, Chunk, Words, chunks
 from tarmac.storage import write_table
 
-#: Words whose ids a worker remembers; frequent words come early and stay.
-REMEMBERED_WORDS = 400_000
+#: Distinct words whose ids a worker remembers.
+REMEMBERED_WORDS = 2_000_000
 #: Words tokenized at once.
 NEW_WORDS = 500
-#: Texts tokenized before their rows are handed on.
+#: Pieces cut before their rows are handed on.
 ROWS = 200
 
+_LETTER = np.array([97 <= b <= 122 for b in range(256)])
+_DIGIT = np.array([48 <= b <= 57 for b in range(256)])
+_MARK = np.array([b < 128 and chr(b) in ".,!?%*$&#:;|" for b in range(256)])
 
-#: A run of letters up to a mark or white space, or else everything up to white space.
-#: Letters are those of ASCII and of Latin-1 in UTF-8; tokenizers never join them with a mark.
-_CHUNK = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?=[.,!?%*$&#:;|\n ]|$)|[^ \n]+")
+
+def token_words(chunk: Chunk) -> Words:
+    """Runs without white space, cut where letters meet marks and around digits.
+
+    Tokenizers never join across these places. Letters are those of ASCII and
+    of Latin-1 in UTF-8; other characters are left alone.
+    """
+    data = chunk.data
+    starts = np.zeros(len(data), bool)
+    if len(data):
+        before, here = data[:-1], data[1:]
+        letter = _LETTER[data]
+        letter[1:] |= (before == 0xC3) & (here >= 0x80) & (here != 0x97) & (here != 0xB7)
+        plain = (data < 0x80)[1:] & (letter[:-1] | (before < 0x80))
+        starts[1:] = letter[:-1] & _MARK[here] | _MARK[before] & _LETTER[here] | plain & (_DIGIT[before] | _DIGIT[here])
+    return chunk.split(NOT_SPACE, starts)
 
 
 class WordTokenizer:
     """Token ids of texts for tokenizers that lower-case text, drop white space and mark word ends.
 
-    Such texts can be encoded word by word, and words repeat, so most ids come
-    from memory.
+    Such texts can be encoded word by word. Each distinct word of a chunk is
+    looked up once by its hash, in arrays that grow with new words.
     """
 
     def __init__(self, definition: str, dtype: np.dtype):
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_str(definition), dtype, {}
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
         suffix = json.loads(definition)["model"].get("end_of_word_suffix") or ""
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        # Known words by hash: where their ids start among all ids, and how many they are.
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, self.dtype)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words together and cut the ids after each word end; one by one where a word has several."""
-        texts = [w.decode() for w in words]
-        ids = self._ids(" ".join(texts))
-        cuts = np.flatnonzero(self.ends[ids]) + 1
-        if len(cuts) == len(words) and all(t.isalpha() for t in texts):
-            found = np.split(ids, cuts[:-1])
-        else:
-            found = map(self._ids, texts)
-        self.known.update((w, i.tobytes()) for w, i in zip(words, found))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        # Special tokens are told apart by case, so texts that may hold one stay as they are.
-        split = [_CHUNK.findall(t.encode() if "<|" in t else t.encode().lower()) for t in texts]
-        new = sorted(set(chain.from_iterable(split)) - self.known.keys(), key=lambda w: not w.decode().isalpha())
-        for at in range(0, len(new), NEW_WORDS):
-            self._learn(new[at : at + NEW_WORDS])
-        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        if len(self.known) > REMEMBERED_WORDS:
-            for word in new:
-                del self.known[word]
-        return found
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        ids = self._ids(" ".join(words))
+        ends = np.flatnonzero(self.ends[ids])
+        if len(ends) == len(words) and all(map(str.isalpha, words)):
+            return ids, np.diff(ends, prepend=-1)
+        # A word with several ends has to be encoded by itself.
+        found = list(map(self._ids, words))
+        return np.concatenate(found), np.array(list(map(len, found)))
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words, given in the order of their hashes."""
+        order = np.argsort([not w.isalpha() for w in words], kind="stable")
+        found = [self._encode_words([words[i] for i in order[at : at + NEW_WORDS]]) for at in range(0, len(order), NEW_WORDS)]
+        sizes, starts = np.zeros((2, len(words)), np.int64)
+        sizes[order] = np.concatenate([n for _, n in found])
+        starts[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.starts, self.sizes = (
+            np.insert(old, place, new) for old, new in ((self.hashes, hashes), (self.starts, starts), (self.sizes, sizes))
+        )
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+
+    def encode(self, chunk: Chunk, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a chunk, ``end_id`` after each, and how many each text has."""
+        words = token_words(chunk)
+        distinct, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self._forget()
+        at = np.searchsorted(self.hashes, distinct)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == distinct[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            data, spans = chunk.data.tobytes(), zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+            self._learn(distinct[new], [data[a:b].decode() for a, b in spans])
+            at = np.searchsorted(self.hashes, distinct)
+        row = at[word]
+        sizes, owner = self.sizes[row], words.owners()
+        counts = np.bincount(owner, sizes, chunk.size).astype(np.int64) + 1
+        place = np.arange(int(sizes.sum()))
+        ids = np.full(int(counts.sum()), end_id, self.dtype)
+        # Each text's ids stand behind one end id for every text before it.
+        ids[place + np.repeat(owner, sizes)] = self.ids[place + np.repeat(self.starts[row] - np.cumsum(sizes) + sizes, sizes)]
+        return self._with_special_tokens(chunk, ids, counts, end_id)
+
+    def _with_special_tokens(self, chunk: Chunk, ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Special tokens are told apart by case, so texts that may hold one are encoded as they are."""
+        raw = chunk.raw
+        may = np.flatnonzero((raw[:-1] == ord("<")) & (raw[1:] == ord("|")))
+        if not len(may):
+            return ids, counts
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for text in np.unique(np.searchsorted(chunk.bounds, may, side="right") - 1).tolist():
+            own = raw[chunk.bounds[text] : chunk.bounds[text + 1]].tobytes().decode()
+            parts[text] = np.append(self._ids(own), self.dtype.type(end_id))
+        return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -100,21 +156,20 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         definition = f.read()
     dtype = np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], dtype).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, before = _tokenizer(shared.value, dtype.str), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(at, ROWS)
-                ids = [x + end for x in tokenizer.encode([t or "" for t in rows["text"].to_pylist()])]
-                sizes = np.array([len(x) // dtype.itemsize for x in ids], np.int64)
-                ahead = before + np.cumsum(sizes) - sizes
-                before += int(sizes.sum())
+            for c in chunks(batch["text"]):
+                ids, sizes = tokenizer.encode(c, end_id)
+                ends = np.cumsum(sizes)
+                offsets = np.append(0, ends * dtype.itemsize)
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array(np.full(len(ids), part, np.int32)), pa.array(ahead), pa.array(sizes), pa.array(ids, pa.binary())],
+                    [batch["doc_id"].slice(c.first, c.size), pa.array(np.full(c.size, part, np.int32)), pa.array(before + ends - sizes), pa.array(sizes),
+                     pa.Array.from_buffers(pa.large_binary(), c.size, [None, pa.py_buffer(offsets), pa.py_buffer(ids)]).cast(pa.binary())],
                     names=["doc_id", "part", "before", "tokens", "ids"],
                 )
+                before += int(ends[-1])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, part int, before long, tokens long, ids binary")

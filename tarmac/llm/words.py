@@ -68,8 +68,8 @@ class Chunk:
     def size(self) -> int:
         return len(self.bounds) - 1
 
-    def split(self, word_bytes: np.ndarray = NOT_SPACE) -> "Words":
-        return Words(self, word_bytes)
+    def split(self, word_bytes: np.ndarray = NOT_SPACE, starts: np.ndarray | None = None) -> "Words":
+        return Words(self, word_bytes, starts)
 
     def per_text(self, flags: np.ndarray) -> np.ndarray:
         """For each text, how many of its bytes are flagged."""
@@ -78,14 +78,19 @@ class Chunk:
 
 
 class Words:
-    """The words of a chunk: start and end bytes, and the words' range per text."""
+    """The words of a chunk: start and end bytes, and the words' range per text.
 
-    def __init__(self, chunk: Chunk, word_bytes: np.ndarray):
+    ``starts`` flags bytes at which a word starts even if the byte before belongs to one.
+    """
+
+    def __init__(self, chunk: Chunk, word_bytes: np.ndarray, starts: np.ndarray | None = None):
         self.chunk = chunk
         self._sums: np.ndarray | None = None
         inside = word_bytes[chunk.data]
         cut = np.zeros(len(inside) + 1, bool)
         cut[chunk.bounds] = True
+        if starts is not None:
+            cut[:-1] |= starts
         before = np.concatenate([[False], inside[:-1]]) if len(inside) else inside
         after = np.concatenate([inside[1:], [False]]) if len(inside) else inside
         self.starts = np.flatnonzero(inside & (~before | cut[:-1]))
