@@ -23,6 +23,7 @@ symbols are equally likely.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,21 @@ def _context(d: int) -> Column:
     return F.shiftright("gram", 8).bitwiseAND((1 << 8 * d) - 1).bitwiseOR(1 << 8 * d)
 
 
+def _steps(grams: DataFrame, depth: int) -> DataFrame:
+    """(context, d, next, n): how often each context of up to ``depth`` symbols is followed by each symbol.
+
+    Shorter contexts are counted from the counts of those one symbol longer,
+    of which there are ever fewer.
+    """
+    counts, levels = grams.where("learned > 0").select("gram", F.col("learned").alias("n")), []
+    for d in range(depth, -1, -1):
+        if d < depth:
+            shorter = F.col("gram").bitwiseAND((1 << 8 * (d + 1)) - 1).alias("gram")
+            counts = write_table(counts.groupBy(shorter).agg(F.sum("n").alias("n")), "suffix-counts")
+        levels.append(counts.select(_context(d).alias("context"), F.lit(d).alias("d"), F.col("gram").bitwiseAND(255).alias("next"), "n"))
+    return reduce(DataFrame.union, levels)
+
+
 def grow_tree(grams: DataFrame, depth: int, least_count: int, least_gain: float) -> DataFrame:
     """The states of the tree as a written table: (context, d, total, counts by next symbol).
 
@@ -121,11 +137,7 @@ def grow_tree(grams: DataFrame, depth: int, least_count: int, least_gain: float)
     of the corpus, and gain at least ``least_gain`` nats over their suffix.
     Suffixes of states are states.
     """
-    contexts = F.explode(F.array(*(F.struct(_context(d).alias("context"), F.lit(d).alias("d")) for d in range(depth + 1))))
-    steps = (
-        grams.where("learned > 0").select(contexts.alias("c"), F.col("gram").bitwiseAND(255).alias("next"), "learned")
-        .groupBy("c.context", "c.d", "next").agg(F.sum("learned").alias("n"))
-    )
+    steps = _steps(grams, depth)
     totals = steps.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least_count)
     steps = write_table(steps.join(totals, "context"), "suffix-steps")
     suffix = F.expr("CASE WHEN d > 0 THEN (context & (shiftleft(1L, 8 * (d - 1)) - 1)) | shiftleft(1L, 8 * (d - 1)) END")
