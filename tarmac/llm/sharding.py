@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tarmac.llm.ranking import with_rank
+from tarmac.operators.joins import join_small
 from tarmac.storage import write_table
 
 
@@ -57,12 +58,18 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _ordered_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column: its value, or the first seven bytes of its text."""
-    if isinstance(df.schema[name].dataType, NumericType):
-        return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
-    start = F.rpad(F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
+def _ordered_numbers(docs: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+    """``docs`` with ``values``, a number in the order of each metadata column: its value, or the rank of its whole text."""
+    numbers = []
+    for i, name in enumerate(dimensions):
+        if isinstance(docs.schema[name].dataType, NumericType):
+            numbers.append(F.coalesce(F.col(name).cast("double"), F.lit(float("-inf"))))
+            continue
+        text = F.col(name).cast("string").alias(f"text_{i}")
+        ranks = with_rank(docs.select(text).where(text.isNotNull()).distinct(), f"text_{i}").withColumnRenamed("rank", f"rank_{i}")
+        docs = join_small(docs.withColumn(f"text_{i}", text), ranks, f"text_{i}", "left", max_rows=1_000_000)
+        numbers.append(F.coalesce(F.col(f"rank_{i}").cast("double"), F.lit(-1.0)))
+    return docs.withColumn("values", F.array(*numbers))
 
 
 def shard_by_curve(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ...] = ("source", "lang", "n_chars"), bits: int = 10) -> DataFrame:
@@ -71,9 +78,9 @@ def shard_by_curve(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ...
     ``size`` is the text's UTF-8 bytes plus 8 for the id.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    meta = write_table(docs.select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
-        F.array(*(_ordered_number(docs, d) for d in dimensions)).alias("values"),
+    needed = docs.select(*dict.fromkeys(["doc_id", "text", *dimensions]))
+    meta = write_table(_ordered_numbers(needed, dimensions).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"), "values",
     ), "document-metadata")
     steps = 1 << bits
     quantiles = [k / steps for k in range(1, steps)]
@@ -102,7 +109,14 @@ def shard_by_curve(docs: DataFrame, shards: int = 24, dimensions: tuple[str, ...
     )
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, folder: str) -> None:
-    """Write ``docs`` as Parquet, a folder per shard, each in the order of its slots."""
-    rows = docs.join(assigned.select("doc_id", "shard", "slot"), "doc_id")
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(docs: DataFrame, folder: str, shards: int = 24, dimensions: tuple[str, ...] = ("source", "lang", "n_chars")) -> None:
+    """Write ``docs`` as Parquet, a folder ``shard=<n>`` per shard, each in the order of the curve.
+
+    Every row is written once, also those whose ``doc_id`` is null or repeated.
+    A column named ``shard`` is left out, as the folders have that name.
+    """
+    rows = write_table(docs.drop("shard").select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.drop("shard").columns).alias("doc")), "numbered")
+    metadata = rows.select(F.col("row").alias("doc_id"), "doc.text", *(f"doc.{d}" for d in dimensions))
+    places = shard_by_curve(metadata, shards, dimensions).select(F.col("doc_id").alias("row"), "shard", "slot")
+    ordered = rows.join(places, "row").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.select("doc.*", "shard").write.partitionBy("shard").parquet(folder)

@@ -154,8 +154,10 @@ def score_toxicity(
     The model learns from at most ``sample_limit`` labelled documents that
     meet ``usable``, a condition on ``doc_id``. Half of them give the stems, a
     quarter the trees and a quarter the calibration, so no step judges itself.
-    Only ``text`` is an input of the score.
+    Only ``text`` is an input of the score. Columns of ``docs`` named like the
+    two that are added are replaced, all others are kept.
     """
+    docs = docs.drop("toxicity", "is_toxic")
     sample = write_table(
         labelled_sample(docs, labels, "toxic", F.lit(True) if usable is None else usable, sample_limit), "toxicity-sample"
     ).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)))
@@ -163,9 +165,11 @@ def score_toxicity(
     assembler = VectorAssembler(inputCols=[f"feature_{f}" for f in FEATURES], outputCol="feature_vector")
     fitted = write_table(_with_features(sample.where("part >= 2"), stems, weights).drop("text"), "toxicity-features")
     classes = {(r.part, r.label) for r in fitted.select("part", "label").distinct().collect()}
+    # Under plain numbers the documents' own columns can't clash with those of the model.
+    numbered = docs.toDF(*(c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)))
     if len(classes) < 4:
         share = sample.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
-        scored = docs.withColumn("toxicity", F.lit(float(share)))
+        scored = numbered.withColumn("toxicity", F.lit(float(share)))
     else:
         rows = assembler.transform(fitted)
         learned = rows.where("part = 2").repartition(1, "part").sortWithinPartitions("doc_id").cache()
@@ -178,6 +182,7 @@ def score_toxicity(
         held = trees.transform(rows.where("part = 3")).withColumn("margin", margin)
         curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="toxicity").fit(held)
         scored = curve.transform(
-            trees.transform(assembler.transform(_with_features(docs, stems, weights))).withColumn("margin", margin)
+            trees.transform(assembler.transform(_with_features(numbered, stems, weights))).withColumn("margin", margin)
         )
-    return scored.select(*docs.columns, "toxicity", (F.col("toxicity") >= threshold).alias("is_toxic"))
+    scored = scored.select(*numbered.columns, "toxicity", (F.col("toxicity") >= threshold).alias("is_toxic"))
+    return scored.toDF(*docs.columns, "toxicity", "is_toxic")
