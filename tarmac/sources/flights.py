@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.operators.joins import join_small
-from tarmac.sources.csv_lines import bind_lines, split_fields
+from tarmac.sources.csv_files import read_csv_records
+from tarmac.sources.csv_lines import bind_lines
 
 # The 29 columns of an on-time delivery, in the source's order and spelling.
 RAW_COLUMNS = [
@@ -59,30 +59,29 @@ def read_flights(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(FLIGHTS_SCHEMA).parquet(*paths)
 
 
-def read_flights_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read delivered on-time CSV files, each by its own header, every column as text.
+def read_csv_flights(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """All records of on-time CSV files, every column as text, with ``rejected``.
 
     ``NA`` markers stay text here; :func:`tarmac.operators.cleaning.type_raw_flights`
-    turns them (and any bad number) into nulls. ``src_file`` is the file the
-    line came from. ``src_line`` and ``loaded_at`` are taken from the file when
-    it has them, else left null (CSV carries no line numbers). A column that a
-    file lacks is null; lines with more or fewer fields than their header are left out.
+    turns them (and any bad number) into nulls. ``src_file`` and ``src_line``
+    come from the file's columns of that name or else are its path and the
+    record's number. ``rejected`` has the text of a record with more or fewer
+    fields than its header, and is null for all others.
     """
-    lines = spark.read.text(path).select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"))
-    # Only a header names these columns.
-    names = F.transform(split_fields(F.col("text")), lambda f: F.trim(F.replace(f, F.lit('"'), F.lit(""))))
-    is_header = F.col("text").contains("ArrDelay") & F.forall(F.array(*map(F.lit, ["ArrDelay", "Origin", "Dest"])),
-                                                              lambda c: F.array_contains(names, c))
-    headers = lines.where(is_header).groupBy("file").agg(F.min("text").alias("header"))
-    bound = bind_lines(join_small(lines.where(~is_header & (F.col("text") != "")), headers, "file"), RAW_COLUMNS + LINEAGE_COLUMNS)
-    return bound.where(~F.col("rejected")).select(
+    return read_csv_records(spark, path, RAW_COLUMNS + LINEAGE_COLUMNS).select(
         *RAW_COLUMNS,
         F.coalesce("src_file", "file").alias("src_file"),
-        F.col("src_line").try_cast("bigint").alias("src_line"),
+        F.coalesce(F.col("src_line").try_cast("bigint"), "record").alias("src_line"),
         F.col("loaded_at").try_cast("timestamp").alias("loaded_at"),
+        "rejected",
     )
 
 
+def read_flights_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The sound records of on-time CSV files (see :func:`read_csv_flights`)."""
+    return read_csv_flights(spark, path).where("rejected IS NULL").drop("rejected")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from ``folder`` (e.g. airports, planes)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

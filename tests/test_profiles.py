@@ -46,7 +46,7 @@ def test_input_guard_stops(spark, small):
     typed = typed_flights(spark, small)
     with pytest.raises(ValueError, match="csv"):
         profiling.require_inputs(profiling.input_guard(typed, "2004.parquet", 0))
-    with pytest.raises(ValueError, match="exceeds"):
+    with pytest.raises(ValueError, match="is not between"):
         profiling.require_inputs(profiling.input_guard(typed, "2004.csv.gz", 10 ** 9))
     assert profiling.require_inputs(profiling.input_guard(typed, "2004.csv.gz", 10))["ok"]
 
