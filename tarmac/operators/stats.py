@@ -8,7 +8,8 @@ rows) are null, never an error and never NaN.
 
 from __future__ import annotations
 
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,9 +120,9 @@ def spearman_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS,
     share one ranking. One pass counts each column's values per row set
     (a partially aggregated histogram whose size is the number of distinct
     values); average ranks are computed on those histograms (ties share the
-    mean of the ranks they span) and joined back to the rows, broadcast
-    when the rank tables are small enough; a last pass sums the products of
-    centred ranks per pair.
+    mean of the ranks they span); a last pass looks them up, or joins them
+    where the tables are too large to hold, and sums the products of centred
+    ranks per pair.
     """
     cols = list(columns)
     k = len(cols)
@@ -147,44 +148,64 @@ def spearman_matrix(clean: DataFrame, columns: list[str] = CORRELATION_COLUMNS,
     ranks = average_ranks(hist, "g").persist()
     n_ranks = ranks.count()
     small = n_ranks <= max_broadcast_rows and n_ranks * 32 <= MAX_BROADCAST_BYTES
-    ranked = rows
-    for sid, members, _, used in subsets:
+    try:
+        found = (_products_by_lookup if small else _products_by_join)(rows, ranks, subsets, k)
+    finally:
+        ranks.unpersist()
+    table = dict.fromkeys(pairs, (None, 0))
+    for sid, members, ps, used in subsets:
+        n = found[f"n{sid}"] or 0
+        for i, j in ps:
+            saa, sbb, sab = found[f"s{sid}_{i}_{i}"] or 0, found[f"s{sid}_{j}_{j}"] or 0, found[f"s{sid}_{i}_{j}"]
+            rho = 1.0 if i == j else sab / (saa**0.5 * sbb**0.5) if saa > 0 and sbb > 0 else None
+            table[i, j] = (max(-1.0, min(1.0, rho)) if n >= 2 and saa > 0 and sbb > 0 else None, int(n))
+    both_ways = {(cols[a], cols[b], *v) for (i, j), v in table.items() for a, b in ((i, j), (j, i))}
+    return clean.sparkSession.createDataFrame(sorted(both_ways, key=lambda r: r[:2]), "col_a string, col_b string, rho double, n bigint")
+
+
+def _products_by_lookup(rows: DataFrame, ranks: DataFrame, subsets: list, k: int) -> dict:
+    """Sums of products of centred ranks, from rank tables small enough for every task to hold."""
+    held = ranks.select("g", "v", (F.col("rank") - (F.col("total") + 1) / 2.0).alias("d")).toPandas().sort_values(["g", "v"])
+    tables = {int(g): (t["v"].to_numpy(), t["d"].to_numpy()) for g, t in held.groupby("g")}
+    shared = rows.sparkSession.sparkContext.broadcast(tables)
+
+    def multiply(batches):
+        total = {}
+        for batch in batches:
+            for sid, members, _, used in subsets:
+                own = batch[batch["_mask"].isin(members)]
+                if len(own):
+                    centred = np.zeros((len(own), len(used)))
+                    for at, i in enumerate(used):
+                        values, ranks_of = shared.value[sid * k + i]
+                        centred[:, at] = ranks_of[np.searchsorted(values, own[f"v{i}"].to_numpy(float))]
+                    n, products = total.get(sid, (0, 0))
+                    total[sid] = n + len(own), products + centred.T @ centred
+        for sid, _, _, used in subsets:
+            if sid in total:
+                n, products = total[sid]
+                names = [f"s{sid}_{i}_{j}" for i in used for j in used]
+                yield pd.DataFrame({"name": [f"n{sid}", *names], "v": [float(n), *products.ravel()]})
+
+    sums = rows.mapInPandas(multiply, "name string, v double").groupBy("name").agg(F.sum("v").alias("v")).collect()
+    return {r["name"]: r["v"] for r in sums}
+
+
+def _products_by_join(rows: DataFrame, ranks: DataFrame, subsets: list, k: int) -> dict:
+    """The same sums, with rank tables too large to hold joined column by column."""
+    ranked, sums = rows, []
+    for sid, members, ps, used in subsets:
         for i in used:
             table = ranks.where(F.col("g") == sid * k + i).select(
                 F.col("v").alias(f"v{i}"),
                 (F.col("rank") - (F.col("total") + 1) / 2.0).alias(f"d{sid}_{i}"),
             )
-            ranked = ranked.join(F.broadcast(table) if small else table, f"v{i}", "left")
-    sums = []
-    for sid, members, ps, used in subsets:
+            ranked = ranked.join(table, f"v{i}", "left")
         inside = F.col("_mask").isin(members)
         sums.append(F.count_if(inside).alias(f"n{sid}"))
-        for i, j in ps:
+        for i, j in dict.fromkeys([*ps, *((i, i) for i in used)]):
             sums.append(F.sum(F.when(inside, F.col(f"d{sid}_{i}") * F.col(f"d{sid}_{j}"))).alias(f"s{sid}_{i}_{j}"))
-        for i in used:
-            sums.append(F.sum(F.when(inside, F.col(f"d{sid}_{i}") * F.col(f"d{sid}_{i}"))).alias(f"q{sid}_{i}"))
-    try:
-        row = ranked.agg(*sums).first()
-    finally:
-        ranks.unpersist()
-    totals = clean.sparkSession.createDataFrame([row], ranked.agg(*sums).schema)
-    out = []
-    for sid, members, ps, used in subsets:
-        n = F.col(f"n{sid}")
-        for i, j in ps:
-            saa, sbb, sab = F.col(f"q{sid}_{i}"), F.col(f"q{sid}_{j}"), F.col(f"s{sid}_{i}_{j}")
-            ok = (n >= 2) & (saa > 0) & (sbb > 0)
-            rho = F.lit(1.0) if i == j else _clamp(sab / (F.sqrt(saa) * F.sqrt(sbb)))
-            for a, b in ({(i, j), (j, i)}):
-                out.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"),
-                                    F.when(ok, rho).alias("rho"), n.cast("bigint").alias("n")))
-    present = {p for _, _, ps, _ in subsets for p in ps}
-    for i, j in pairs:
-        if (i, j) not in present:
-            for a, b in ({(i, j), (j, i)}):
-                out.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"),
-                                    F.lit(None).cast("double").alias("rho"), F.lit(0).cast("bigint").alias("n")))
-    return totals.select(F.inline(F.array(*out)))
+    return ranked.agg(*sums).first().asDict()
 
 
 def average_ranks(hist: DataFrame, group: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import models
-from tarmac.operators.fixed_effects import absorbed_ols_metrics, solve_normal
+from tarmac.operators.fixed_effects import absorbed_ols_metrics, absorbed_ols_scan, encoded_ols_metrics, solve_normal
 from tarmac.plans.study import persisted_split, training_rows, typed_flights
 from tarmac.plans.study import test_rows as held_out_rows
 
@@ -115,3 +115,19 @@ def test_absorbed_ols_matches_dummy_regression(spark, split):
     pred = design(te) @ beta
     rmse = np.sqrt(np.mean((te.ArrDelay.to_numpy(float) - pred) ** 2))
     assert got.n == len(te) and abs(got.rmse - rmse) < 1e-6
+
+
+def test_a_scan_equals_the_fits_one_by_one(spark, split):
+    train, test = training_rows(split), held_out_rows(split)
+    sets = {"a": ["DepDelay"], "b": ["TaxiOut", "Speed", "HotMonth"], "c": ["DepDelay", "Speed", "HotIndOrigDest"]}
+    for r in absorbed_ols_scan(train, test, sets):
+        alone = absorbed_ols_metrics(train, test, sets[r["feature_set"]]).first()
+        assert (r["n"], r["rmse"]) == (alone.n, pytest.approx(alone.rmse, rel=1e-9))
+
+
+def test_a_constant_predictor_changes_nothing(spark):
+    rng = np.random.default_rng(6)
+    rows = [(float(a), 0.1, float(2 * a + rng.normal())) for a in rng.normal(size=3000)]
+    train, test = (spark.createDataFrame(r, "x double, c double, ArrDelay double") for r in (rows, [(a, c + 5, y) for a, c, y in rows[:200]]))
+    with_it, without = (encoded_ols_metrics(train, test, c, {}).first() for c in (["x", "c"], ["x"]))
+    assert with_it.r2 == pytest.approx(without.r2, abs=1e-12)

@@ -38,6 +38,8 @@ def test_spearman_matches_brute_force(spark):
             rho, n = got[(x, y)]
             assert n == len(both)
             assert abs(rho - expect) < 1e-9
+    joined = stats.spearman_matrix(df, ["a", "b", "c"], max_broadcast_rows=0).collect()
+    assert all(abs(r.rho - got[r.col_a, r.col_b][0]) < 1e-9 and r.n == got[r.col_a, r.col_b][1] for r in joined)
     # unchanged by a strictly increasing transform
     moved = pdf.assign(b=np.exp(pdf["b"] / 10))
     shifted = spark.createDataFrame(moved.astype(object).where(moved.notna(), None), "a double, b double, c double")
