@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.cleaning import clean_flights_keeping, flown
 from tarmac.operators.joins import join_small
+from tarmac.storage import write_table
 
 # Tail numbers that name no aircraft.
 NO_AIRCRAFT = ["0", "UNKNOW"]
@@ -81,8 +82,8 @@ def _minutes(clock: Column) -> Column:
     return F.floor(clock / 100).cast("int") * 60 + clock % 100
 
 
-def inbound_delay_features(typed: DataFrame) -> DataFrame:
-    """Arrival delay of the flight that brought a flight's aircraft in on the same day.
+def inbound_flights(typed: DataFrame) -> DataFrame:
+    """Every flown flight with ``inbound``: the flight that brought its aircraft in on the same day, or null.
 
     Each flight is a departure at one airport and, if it arrived, an arrival at
     another. Per aircraft, day and airport, a departure takes the last scheduled
@@ -102,10 +103,46 @@ def inbound_delay_features(typed: DataFrame) -> DataFrame:
         Window.partitionBy("TailNum", "Year", "Month", "DayofMonth", "airport")
         .orderBy("time", "leaves", *key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    landed = F.when(F.col("leaves") == 0, F.struct("ArrDelay", "time"))
-    found = events.withColumn("_in", F.last(landed, ignorenulls=True).over(so_far)).where("leaves = 1").select(
-        *key, F.col("_in.ArrDelay").alias("inbound_delay"),
-        (_minutes(F.col("time")) - _minutes(F.col("_in.time"))).cast("int").alias("ground_minutes"),
+    landed = F.struct(*key, "ArrDelay", "time")
+    found = events.withColumn("inbound", F.last(F.when(F.col("leaves") == 0, landed), ignorenulls=True).over(so_far)).where("leaves = 1")
+    columns = [*key, F.col("airport").alias("Origin"), "ArrDelay", "time", "inbound"]
+    alone = flights.where(~known).withColumnsRenamed({"Origin": "airport", "CRSDepTime": "time"})
+    return found.select(*columns).unionByName(alone.withColumn("inbound", F.lit(None).cast(found.schema["inbound"].dataType)).select(*columns))
+
+
+def inbound_delay_features(typed: DataFrame) -> DataFrame:
+    """Arrival delay of each flight's :func:`inbound_flights` and the minutes from its scheduled arrival to departure."""
+    return inbound_flights(typed).select(
+        "src_file", "src_line", F.col("inbound.ArrDelay").alias("inbound_delay"),
+        (_minutes(F.col("time")) - _minutes(F.col("inbound.time"))).cast("int").alias("ground_minutes"),
+    )
+
+
+def delay_spread_report(typed: DataFrame, late_minutes: int = 15) -> DataFrame:
+    """Per airport the late flights where lateness began, and what they passed on to later flights of their aircraft.
+
+    A late flight got its lateness from its inbound flight if that was late too.
+    Each round doubles the number of flights that a link leads back over, so a
+    chain of n flights takes about log2(n) rounds, whatever the number of chains.
+    """
+    key = F.struct("src_file", "src_line")
+    late = write_table(inbound_flights(typed).where(F.col("ArrDelay") >= late_minutes).select(
+        key.alias("flight"), "Origin", F.col("ArrDelay").cast("long").alias("minutes"),
+        F.when(F.col("inbound.ArrDelay") >= late_minutes, F.struct("inbound.src_file", "inbound.src_line")).alias("cause"),
+    ), "late-flights")
+    links = late.where("cause IS NOT NULL").select("flight", "minutes", "cause", F.lit(1).alias("steps"), F.lit(True).alias("moved"))
+    while not links.where("moved").isEmpty():
+        further = links.select(F.col("flight").alias("cause"), F.col("cause").alias("_cause"), F.col("steps").alias("_steps"))
+        links = write_table(links.join(further, "cause", "left").select(
+            "flight", "minutes", F.coalesce("_cause", "cause").alias("cause"),
+            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"), F.col("_cause").isNotNull().alias("moved"),
+        ), "late-links")
+    passed = links.groupBy(F.col("cause").alias("flight")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("minutes").alias("minutes_on"), F.max("steps").alias("steps")
+    )
+    return late.where("cause IS NULL").join(passed, "flight", "left").groupBy("Origin").agg(
+        F.count(F.lit(1)).alias("n_started"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_passed_on"),
+        F.coalesce(F.sum("minutes_on"), F.lit(0)).alias("minutes_passed_on"),
+        (F.coalesce(F.max("steps"), F.lit(0)) + 1).alias("longest_chain"),
     )
-    none = F.lit(None).cast("int")
-    return found.unionByName(flights.where(~known).select(*key, none.alias("inbound_delay"), none.alias("ground_minutes")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import models, profiling, sampling, tuning
 from tarmac.operators.cleaning import clean_flights, flown, type_raw_flights
+from tarmac.operators.drift import column_drift
 from tarmac.operators.features import feature_set, resolve_sets
 from tarmac.operators.history import deduplicated_flights
 from tarmac.plans.study import test_rows, training_rows, typed_flights
@@ -71,3 +72,9 @@ def score_new_deliveries(spark: SparkSession, folder: str, path: str | None = No
     return PipelineModel.load(path).transform(known).select(
         F.col("src_line").alias("line_id"), F.col("src_file").alias("csv_file"), "ArrDelay", "prediction"
     )
+
+
+def new_delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How newly delivered CSV flights differ, column by column, from the flights known so far."""
+    new = flights_from_lines(read_table(spark, folder, "csv_lines")).where("NOT rejected")
+    return column_drift(flown(deduplicated_flights(typed_flights(spark, folder))), flown(type_raw_flights(new)))

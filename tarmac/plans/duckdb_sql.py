@@ -422,3 +422,44 @@ FROM flown a LEFT JOIN flown b ON a.TailNum = b.TailNum AND a.TailNum NOT IN ('0
   AND b.ArrDelay IS NOT NULL AND b.CRSArrTime > b.CRSDepTime AND b.CRSArrTime <= a.CRSDepTime
 GROUP BY a.src_file, a.src_line, a.CRSDepTime
 """
+
+_RAW_TEXT = {c: f"trim(CAST(r.{c} AS VARCHAR))" for c in RAW_COLUMNS if c not in TEXT_COLUMNS}
+_DAY = "try_cast(format('{:04d}-{:02d}-{:02d}', Year, Month, DayofMonth) AS DATE)"
+_DOUBTS = {
+    "number": " OR ".join(f"(t.{c} IS NULL AND {text} NOT IN ('', 'NA'))" for c, text in _RAW_TEXT.items()),
+    "date": f"Year + Month + DayofMonth IS NOT NULL AND {_DAY} IS NULL",
+    "weekday": f"isodow({_DAY}) <> DayOfWeek",
+    "clock": " OR ".join(f"{c} < 0 OR {c} > 2400 OR {c} % 100 >= 60" for c in ("DepTime", "CRSDepTime", "ArrTime", "CRSArrTime")),
+    "duration": "CRSElapsedTime <= 0",
+    "delay": "ArrDelay::BIGINT - DepDelay <> ActualElapsedTime::BIGINT - CRSElapsedTime",
+    "causes": "CarrierDelay::BIGINT + WeatherDelay + NASDelay + SecurityDelay + LateAircraftDelay <> ArrDelay",
+    "cancelled": "Cancelled = 1 AND (DepTime IS NOT NULL OR ArrTime IS NOT NULL)",
+    "airport": " OR ".join(f"NOT EXISTS (FROM airports WHERE iata = t.{c}) AND t.{c} IS NOT NULL" for c in ("Origin", "Dest")),
+}
+# Lines whose values contradict each other, one row per reason.
+QUARANTINE_FLIGHTS_SQL = _union([
+    f"SELECT DISTINCT src_file, src_line, '{reason}' AS reason FROM ({TYPED_FLIGHTS_SQL}) t "
+    + ("JOIN flights r USING (src_file, src_line) " if reason == "number" else "") + f"WHERE {doubt}"
+    for reason, doubt in _DOUBTS.items()
+])
+
+# Each late flight followed back, one flight at a time, to the one where its lateness began.
+DELAY_SPREAD_REPORT_SQL = f"""
+WITH RECURSIVE late AS (SELECT * FROM ({DEDUPLICATED_FLIGHTS_SQL}) d WHERE Cancelled = 0 AND ArrDelay >= 15),
+flown AS (SELECT * FROM ({DEDUPLICATED_FLIGHTS_SQL}) d WHERE Cancelled = 0),
+caused AS (
+  SELECT a.src_file, a.src_line, a.Origin, a.ArrDelay,
+    max_by({{'f': b.src_file, 'l': b.src_line, 'late': b.ArrDelay >= 15}}, (b.CRSArrTime, b.src_file, b.src_line)) AS inbound
+  FROM late a LEFT JOIN flown b ON a.TailNum = b.TailNum AND a.TailNum NOT IN ('0', 'UNKNOW')
+    AND a.Year = b.Year AND a.Month = b.Month AND a.DayofMonth = b.DayofMonth AND b.Dest = a.Origin
+    AND b.ArrDelay IS NOT NULL AND b.CRSArrTime > b.CRSDepTime AND b.CRSArrTime <= a.CRSDepTime
+  GROUP BY ALL),
+chains AS (
+  SELECT src_file, src_line, Origin, 0 AS minutes, 1 AS flights FROM caused WHERE NOT coalesce(inbound.late, false)
+  UNION ALL
+  SELECT c.src_file, c.src_line, h.Origin, c.ArrDelay, flights + 1
+  FROM chains h JOIN caused c ON c.inbound.late AND c.inbound.f = h.src_file AND c.inbound.l = h.src_line)
+SELECT Origin, count(*) FILTER (flights = 1) AS n_started, count(*) FILTER (flights > 1) AS n_passed_on,
+  sum(minutes)::BIGINT AS minutes_passed_on, max(flights)::INTEGER AS longest_chain
+FROM chains GROUP BY Origin
+"""

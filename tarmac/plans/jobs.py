@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
-from tarmac.operators import forecast, history, models, profiling, sampling, stats, tuning
+from tarmac.operators import checks, forecast, history, models, profiling, sampling, selection, stats, tuning
 from tarmac.operators.cleaning import clean_flights_keeping
 from tarmac.operators.cleaning import retention_report as _retention
 from tarmac.operators.fixed_effects import absorbed_ols_scan
@@ -63,6 +63,16 @@ def delivery_lag_report(spark: SparkSession, folder: str) -> DataFrame:
     return history.delivery_lag_report(typed_flights(spark, folder))
 
 
+def quarantine_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered lines that can't be right, with the reasons; they and the sound lines are written to a table each."""
+    return checks.quarantine_flights(raw_flights(spark, folder), reference_table(spark, folder, "airports"))
+
+
+def delay_spread_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airport the late flights that began there and the lateness they passed on."""
+    return history.delay_spread_report(typed_flights(spark, folder))
+
+
 # ------------------------------------------------------------- the baseline
 
 
@@ -539,6 +549,21 @@ def predeparture_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.predeparture_forecast(write_table(forecast.forecast_rows(typed_flights(spark, folder)), "forecast-rows"))
 
 
+def forecast_error_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of the month-by-month forecasts per carrier, airport, weekday and day part."""
+    return forecast.forecast_error_profile(typed_flights(spark, folder))
+
+
+def late_arrival_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """For each flight of the latest year the probability, known before departure, of arriving late."""
+    return forecast.late_arrival_risk(write_table(forecast.forecast_rows(typed_flights(spark, folder)), "forecast-rows"))
+
+
+def select_predictors(spark: SparkSession, folder: str) -> DataFrame:
+    """The predictors of arrival delay in the order in which they help most."""
+    return selection.select_predictors(selection.selection_rows(typed_flights(spark, folder)))
+
+
 # ------------------------------------------------------------------ the run
 
 
