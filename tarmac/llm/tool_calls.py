@@ -3,65 +3,77 @@
 Calls and results are joined by conversation and call id. An argument may use
 the result of another call as ``{{id}}``; calls are levelled so that each comes
 after all calls it uses. Arguments are checked against the tool's JSON Schema
-and everything is written as canonical JSON: sorted keys, no white space.
+and everything is written as canonical JSON: sorted keys, no white space, one
+form of each number.
 
 Everything here runs as Spark's own DataFrame functions.
 
-Edge cases: a result without a call and a call without a result are kept, with
-nulls in place of the other. Of repeated calls or results with one id the
-earliest counts. Calls that use each other in a circle have no level. Arguments
-that are not JSON are reported and kept as null; a reference to an unknown call
-is reported and does not delay the call. Empty tables give an empty result.
+Edge cases: every call and result is in the output. A result without a call and
+a call without a result have nulls in place of the other. Of several calls or
+results with one id the earliest are linked; the others, and all without an id,
+are rows of their own that ``problems`` marks, without a level. Rows that repeat
+exactly under one id count once. Calls that use each other in a circle, and
+calls that need them, have no level. Arguments that are not JSON are reported
+and kept as null; a reference to an unknown call is reported and does not delay
+the call. An argument that is nothing but a reference may have any type. Empty
+tables give an empty result; further columns are ignored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.json_schema import canonical, check_values, schema_depth
+from tarmac.operators.joins import join_small
 from tarmac.storage import write_table
 
-_SCHEMA = "struct<properties:map<string,struct<type:string>>,required:array<string>,additionalProperties:boolean>"
-#: How Spark names the values that each JSON Schema type allows.
-_TYPES = {
-    "integer": "BIGINT|DECIMAL\\(\\d+,0\\)", "number": "BIGINT|DOUBLE|FLOAT|DECIMAL.*", "string": "STRING", "boolean": "BOOLEAN",
-    "object": "OBJECT.*", "array": "ARRAY.*", "null": "VOID",
-}
+KEY = ["conv_id", "call_id"]
+#: The level of calls that can never run.
+NEVER = 1 << 40
 
 
-def call_levels(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, level): 0 for calls that use no other, else one more than the highest used.
+def call_levels(links: DataFrame) -> DataFrame:
+    """(conv_id, call_id, level) of calls that use others: one more than the highest level used, null in circles.
 
-    Each round settles the calls whose used calls are all settled, so there
-    are as many rounds as levels.
+    ``links`` has a row (conv_id, call_id, used) for each call used, which
+    exists. Each round, a call that waits for a single other one hands that on
+    to the calls waiting for it, so a chain of n calls takes about log2(n)
+    rounds. Calls that wait for several take a round for each level of these.
     """
-    key = ["conv_id", "call_id"]
-    used = calls.select(*key, F.explode(F.array_distinct("uses")).alias("used"))
-    known = calls.select("conv_id", F.col("call_id").alias("used"))
-    open_ = write_table(used.join(known, ["conv_id", "used"]), "call-uses")
-    settled = calls.select(*key).join(open_, key, "left_anti").withColumn("level", F.lit(0))
-    done, level = write_table(settled, "call-levels"), 0
-    newest = done
-    while not newest.isEmpty() and not open_.isEmpty():
-        level += 1
-        ready = newest.select("conv_id", F.col("call_id").alias("used"))
-        left = write_table(open_.join(ready, ["conv_id", "used"], "left_anti"), "call-uses")
-        newest = write_table(open_.select(*key).distinct().join(left, key, "left_anti").withColumn("level", F.lit(level)), "call-levels")
-        done, open_ = done.unionByName(newest), left
-    return done
-
-
-def _problems(arguments: Column, schema: Column) -> Column:
-    """What is wrong with the arguments, as sorted texts."""
-    names, properties = F.map_keys(arguments), F.coalesce(schema["properties"], F.expr("map()").cast("map<string,struct<type:string>>"))
-    missing = F.transform(F.array_except(F.coalesce(schema["required"], F.array().cast("array<string>")), names), lambda n: F.concat(F.lit("missing "), n))
-    extra = F.when(~F.coalesce(schema["additionalProperties"], F.lit(True)), F.transform(F.array_except(names, F.map_keys(properties)), lambda n: F.concat(F.lit("unexpected "), n)))
-    allowed = F.create_map(*(F.lit(x) for pair in _TYPES.items() for x in pair))
-    wrong = F.filter(F.array_intersect(names, F.map_keys(properties)), lambda n: ~F.coalesce(
-        F.regexp(F.schema_of_variant(arguments[n]), F.concat(F.lit("^("), allowed[properties[n]["type"]], F.lit(")$"))), F.lit(True)
-    ))
-    wrong = F.transform(wrong, lambda n: F.concat(F.lit("wrong type of "), n))
-    return F.sort_array(F.concat(missing, F.coalesce(extra, F.array().cast("array<string>")), wrong))
+    waits = F.collect_set(F.struct("used", F.lit(1).alias("steps")))
+    calls = write_table(links.groupBy(*KEY).agg(F.lit(0).cast("long").alias("level"), waits.alias("waits"), F.lit(True).alias("changed")), "call-levels")
+    n = calls.count()
+    while not calls.where("changed").isEmpty():
+        found = calls.select("conv_id", F.col("call_id").alias("used"), F.col("level").alias("_level"), F.col("waits").alias("_waits"))
+        steps = calls.select(*KEY, "level", F.expr("inline_outer(waits)")).join(found, ["conv_id", "used"], "left")
+        behind, onward = F.coalesce(F.size("_waits"), F.lit(0)), F.get("_waits", F.lit(0))
+        # More steps than calls: the way leads round in a circle.
+        circle = (behind == 1) & (F.col("steps") + onward["steps"] > n)
+        level = F.when(circle, NEVER).otherwise(F.greatest("level", F.coalesce("_level", F.lit(0)) + F.coalesce("steps", F.lit(0))))
+        wait = (
+            F.when(circle | (behind == 0), None).when(behind == 1, F.struct(onward["used"].alias("used"), (F.col("steps") + onward["steps"]).alias("steps")))
+            .otherwise(F.struct("used", "steps"))
+        )
+        calls = steps.select(*KEY, level.alias("level"), wait.alias("wait"), (F.col("used").isNotNull() & (behind < 2)).alias("changed"))
+        calls = calls.groupBy(*KEY).agg(F.max("level").alias("level"), F.collect_set("wait").alias("waits"), F.max("changed").alias("changed"))
+        longest = F.filter("waits", lambda w: ~F.exists("waits", lambda v: (v["used"] == w["used"]) & (v["steps"] > w["steps"])))
+        stuck = F.col("level") >= NEVER
+        calls = write_table(calls.withColumn("waits", F.when(stuck, F.slice("waits", 1, 0)).otherwise(longest)), "call-levels")
+    return calls.select(*KEY, F.when((F.size("waits") == 0) & (F.col("level") < NEVER), F.col("level").cast("int")).alias("level"))
+
+
+def _earliest(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The earliest row of each id, and all others with the ``problem`` that sets them apart."""
+    rows = rows.select(*KEY, "turn", F.xxhash64(*columns).alias("_hash"), *columns)
+    named = rows.where("call_id IS NOT NULL AND conv_id IS NOT NULL")
+    first = named.groupBy(*KEY).agg(F.min(F.struct("turn", "_hash", *columns)).alias("own")).select(*KEY, "own.*").drop("_hash")
+    order = F.struct("turn", "_hash")
+    repeated = named.groupBy(*KEY).agg(F.min(order).alias("_first"), F.max(order).alias("_last")).where("NOT _first <=> _last").drop("_last")
+    later = join_small(named, write_table(repeated, "repeated-ids"), KEY).where(~F.col("_first").eqNullSafe(order)).drop("_first").distinct()
+    unnamed = rows.where("call_id IS NULL OR conv_id IS NULL")
+    others = later.withColumn("problem", F.lit("repeated id")).unionByName(unnamed.withColumn("problem", F.lit("no id")))
+    return first, others.drop("_hash")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -75,31 +87,36 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     result, problems, record). Order by level, then turn, to replay a
     conversation's calls.
     """
-    key = ["conv_id", "call_id"]
-    earliest = lambda df, *names: df.where("call_id IS NOT NULL").groupBy(*key).agg(F.min(F.struct("turn", *names)).alias("own"))
-    calls = earliest(calls, "name", "arguments").select(*key, "own.*").withColumn("uses", F.regexp_extract_all("arguments", F.lit(r"\{\{([^{}]+)\}\}"), F.lit(1)))
+    none = F.array().cast("array<string>")
+    calls, other_calls = _earliest(calls, "name", "arguments")
+    results, other_results = _earliest(results, "content")
     calls = write_table(calls, "calls")
-    results = earliest(results, "content").select(*key, F.col("own.turn").alias("result_turn"), F.col("own.content").alias("result"))
+    uses = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r"\{\{([^{}]+)\}\}"), F.lit(1)))
     known = calls.select("conv_id", F.col("call_id").alias("used"), F.lit(True).alias("found"))
-    lost = (
-        calls.select(*key, F.explode(F.array_distinct("uses")).alias("used")).join(known, ["conv_id", "used"], "left").where("found IS NULL")
-        .select(*key, F.concat(F.lit("unknown call "), "used").alias("problem")).groupBy(*key).agg(F.sort_array(F.collect_set("problem")).alias("lost"))
-    )
+    links = write_table(calls.select(*KEY, F.explode(uses).alias("used")).join(known, ["conv_id", "used"], "left"), "call-uses")
+    levels = call_levels(links.where("found").drop("found")).withColumn("waited", F.lit(True))
+    lost = links.where("found IS NULL").groupBy(*KEY).agg(F.sort_array(F.collect_set(F.concat(F.lit("unknown call "), "used"))).alias("lost"))
     # A tool's schema is one row of a small catalogue; Spark broadcasts it if it is small.
-    tools = tools.groupBy("name").agg(F.min("parameters").alias("parameters")).select("name", F.from_json("parameters", _SCHEMA).alias("schema"), F.lit(True).alias("listed"))
-    parsed = F.try_parse_json("arguments")
-    checked = (
-        calls.join(call_levels(calls), key, "left").join(lost, key, "left").join(tools, "name", "left")
-        .withColumn("values", F.expr("try_cast(try_parse_json(arguments) AS map<string, variant>)"))
-        .withColumn("problems", F.concat(
-            F.when(F.col("listed").isNull(), F.array(F.lit("unknown tool"))).otherwise(F.array().cast("array<string>")),
-            F.when(F.col("values").isNull(), F.array(F.lit("arguments are not a JSON object"))).otherwise(F.coalesce(_problems(F.col("values"), F.col("schema")), F.array().cast("array<string>"))),
-            F.when(F.col("level").isNull(), F.array(F.lit("circular use"))).otherwise(F.array().cast("array<string>")),
-            F.coalesce("lost", F.array().cast("array<string>")),
-        ))
-        .select(*key, "level", "turn", "name", F.to_json(parsed).alias("arguments"), "problems")
-    )
-    linked = checked.join(results.hint("shuffle_hash"), key, "full")
+    tools = tools.groupBy("name").agg(F.min("parameters").alias("parameters")).select("name", F.try_parse_json("parameters").alias("schema"), F.lit(True).alias("listed"))
+    depth = schema_depth(tools)
+
+    def checked(rows: DataFrame) -> DataFrame:
+        rows = check_values(rows.join(tools, "name", "left").withColumn("value", F.try_parse_json("arguments")), depth)
+        is_object = F.coalesce(F.schema_of_variant("value").startswith("OBJECT"), F.lit(False))
+        problems = F.concat(
+            F.when(F.col("listed").isNull(), F.array(F.lit("unknown tool"))).otherwise(none),
+            F.when(~is_object, F.array(F.lit("arguments are not a JSON object"))).otherwise(F.col("broken")), "more",
+        )
+        return rows.select(*KEY, "level", "turn", "name", canonical(F.col("value")).alias("arguments"), problems.alias("problems"))
+
+    level = F.when(F.col("waited").isNull(), 0).otherwise(F.col("level"))
+    more = F.concat(F.when(level.isNull(), F.array(F.lit("circular use"))).otherwise(none), F.coalesce("lost", none))
+    own = checked(calls.join(levels, KEY, "left").join(lost, KEY, "left").withColumns({"level": level, "more": more}))
+    results = results.select(*KEY, F.col("turn").alias("result_turn"), F.col("content").alias("result"))
+    linked = own.join(results.hint("shuffle_hash"), KEY, "full").withColumn("problems", F.coalesce("problems", F.array(F.lit("no call"))))
+    apart = checked(other_calls.withColumns({"level": F.lit(None).cast("int"), "more": F.array("problem")}))
+    lone = other_results.select(*KEY, F.col("turn").alias("result_turn"), F.col("content").alias("result"), F.array("problem").alias("problems"))
+    linked = linked.unionByName(apart, allowMissingColumns=True).unionByName(lone, allowMissingColumns=True)
     # Keys in alphabetical order; the arguments are canonical JSON already and go in as a value.
     record = F.to_json(F.struct(F.try_parse_json("arguments").alias("arguments"), "call_id", "conv_id", "level", "name", "problems", "result"))
-    return linked.select(*key, "level", "turn", "name", "arguments", "result_turn", "result", "problems", record.alias("record"))
+    return linked.select(*KEY, "level", "turn", "name", "arguments", "result_turn", "result", "problems", record.alias("record"))

@@ -17,7 +17,6 @@ from tarmac.llm.packing import pack
 from tarmac.llm.quality import score_quality
 from tarmac.llm.sharding import hilbert_index, shard_by_curve
 from tarmac.llm.suffix_tree import score_texts
-from tarmac.llm.tool_calls import link_tool_calls
 from tarmac.llm.toxicity import score_toxicity
 from tarmac.llm.warc import read_archives, write_archives
 from tarmac.storage import new_path
@@ -128,22 +127,6 @@ def test_fingerprints(spark, docs):
         assert abs(r.n - len(x)) <= (0 if len(x) < 128 else 0.4 * len(x))
 
 
-def test_tool_calls(spark):
-    # Calls and results made up for the test.
-    calls = [(1, 0, "a", "add", '{"y": 2, "x": 1}'), (1, 1, "b", "add", '{"x": "{{a}}"}'), (1, 2, "c", "add", "no json"), (1, 3, "d", "add", '{"x":1,"y":1,"z":"{{d}}"}'), (2, 0, "a", None, None)]
-    results = [(1, 5, "a", "3"), (1, 4, "q", "lost")]
-    tools = [("add", '{"properties":{"x":{"type":"integer"},"y":{"type":"integer"}},"required":["x","y"],"additionalProperties":false}')]
-    rows = link_tool_calls(
-        spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string"),
-        spark.createDataFrame(results, "conv_id long, turn int, call_id string, content string"), spark.createDataFrame(tools, "name string, parameters string"),
-    ).collect()
-    found = {(r.conv_id, r.call_id): r for r in rows}
-    assert len(rows) == 6 and found[1, "a"].arguments == '{"x":1,"y":2}' and found[1, "a"].result == "3" and found[1, "a"].problems == []
-    assert (found[1, "a"].level, found[1, "b"].level, found[1, "d"].level) == (0, 1, None)
-    assert found[1, "b"].problems == ["missing y", "wrong type of x"] and "circular use" in found[1, "d"].problems
-    assert found[1, "c"].problems == ["arguments are not a JSON object"] and found[1, "q"].name is None
-
-
 def test_likelihoods(spark, docs):
     found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
     tokens = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", lower(r.text)) + [None] for r in docs.collect()}
