@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import daypart
 from tarmac.operators.joins import join_small
+from tarmac.operators.ranking import with_rank
+from tarmac.storage import write_table
 
 # Clock edges of the four day parts: night, morning, afternoon, evening.
 DAYPART_SPLITS = [-float("inf"), 500.0, 1200.0, 1700.0, float("inf")]
@@ -117,15 +119,18 @@ def daypart_bucketizer() -> Bucketizer:
 # -------------------------------------------------------------- route index
 
 
-def frequency_index(df: DataFrame, column: str, index_col: str, count_col: str = "n_rows") -> DataFrame:
+def frequency_index(df: DataFrame, column: str, index_col: str, count_col: str = "n_rows", one_task: int = 1_000_000) -> DataFrame:
     """Distinct values of ``column`` ranked by falling count, ties by value ascending.
 
-    The counting is a partially aggregated shuffle; the ranking runs on the
-    aggregated table, whose size is the number of distinct values.
+    The values are counted once and written, so later uses of the index scan a
+    table of distinct values. One task ranks up to ``one_task`` of them; more
+    are ranked by range in many.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_col))
-    order = Window.orderBy(F.col(count_col).desc(), F.col(column).asc())
-    return counts.withColumn(index_col, (F.row_number().over(order) - 1).cast("double"))
+    counts, order = write_table(counts, "value-counts"), [F.col(count_col).desc(), F.col(column).asc()]
+    if counts.count() > one_task:
+        return with_rank(counts, *order).withColumn("rank", F.col("rank").cast("double")).withColumnRenamed("rank", index_col)
+    return counts.withColumn(index_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("double"))
 
 
 def route_index(clean: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tarmac.operators.cleaning import clean_flights_keeping
 from tarmac.operators.cleaning import retention_report as _retention
 from tarmac.operators.fixed_effects import absorbed_ols_scan
 from tarmac.plans.export import export_features as _export
+from tarmac.plans.export import export_sparse_features as _export_sparse
 from tarmac.operators.joins import join_small
 from tarmac.storage import new_path, reuse_or_write, write_table
 from tarmac.plans.study import (
@@ -620,3 +621,9 @@ def export_features(spark: SparkSession, folder: str, set_name: str = "X5", scal
                     path: str | None = None) -> DataFrame:
     """Assembled feature vectors of all clean rows written as CSV, read back."""
     return _export(clean_table(spark, folder), path or new_path(spark, "features_csv"), set_name, scaled)
+
+
+def export_sparse_features(spark: SparkSession, folder: str, set_name: str = "N3", scaled: bool = False,
+                           path: str | None = None) -> DataFrame:
+    """Labels and feature vectors of all clean rows, route included, written as LIBSVM text, read back."""
+    return _export_sparse(written_clean_table(spark, folder), path or new_path(spark, "features_libsvm"), set_name, scaled)

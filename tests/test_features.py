@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import features as feat
+from tarmac.plans import jobs
 
 
 def test_frequency_index_ties_by_value(spark):
@@ -54,3 +55,22 @@ def test_encode_categoricals_drop_last(spark):
     got = sorted((r.src_line, r.slot, r.value) for r in feat.encode_categoricals(df).collect())
     # Origin: a -> 0 (width 1, b all zeros); Dest: x -> 0 (width 1); then DepDelay slot 2, TaxiOut slot 3.
     assert got == [(1, 0, 1.0), (1, 1, 1.0), (1, 2, 1.0), (2, 0, 1.0), (2, 3, 2.0), (3, 1, 1.0), (3, 2, 3.0), (3, 3, 1.0)]
+
+
+def test_frequency_index_by_range_equals_one_task(spark):
+    rows = spark.range(3000).selectExpr("CAST(CAST(sqrt(id) AS int) % 40 AS string) AS c").unionByName(spark.range(500).selectExpr("CAST(id AS string) AS c"))
+    one, many = (feat.frequency_index(rows, "c", "idx", one_task=n) for n in (1_000_000, 0))
+    assert one.dtypes == many.dtypes and sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_route_vectors_are_exported_whole(spark, small):
+    clean = jobs.clean_flights(spark, small)
+    found = jobs.export_sparse_features(spark, small, "N3").collect()
+    routes = {r.OrigDest: r.IndOrigDest for r in jobs.route_index(spark, small).collect()}
+    part = lambda clock: (clock >= 500) + (clock >= 1200) + (clock >= 1700)
+    expected = []
+    for r in clean.collect():
+        slots = {0: r.DepDelay, 1: r.TaxiOut, 2 + int(routes[r.OrigDest]): 1, 2 + len(routes) + part(r.DepTime): 1}
+        expected.append((r.ArrDelay, sorted((k, v) for k, v in slots.items() if v)))
+    assert {r.features.size for r in found} == {2 + len(routes) + 4}
+    assert sorted((r.label, list(zip(r.features.indices.tolist(), r.features.values.tolist()))) for r in found) == sorted(expected)
