@@ -18,6 +18,7 @@ from tarmac.operators.features import LABEL, daypart
 from tarmac.operators.fixed_effects import design_columns, encoded_ols_metrics, solve_normal
 from tarmac.operators.history import deduplicated_flights, delay_history_features, inbound_delay_features
 from tarmac.operators.stats import regression_metrics
+from tarmac.storage import write_table
 
 MONTH = ["Year", "Month"]
 #: What is known of a flight before it leaves.
@@ -34,7 +35,8 @@ def walk_forward_predictions(typed: DataFrame, predictors: list[str] = ("DepDela
     those sums, one row per calendar month. ``keep`` names further columns.
     """
     columns = [*predictors, LABEL]
-    rows = clean_flights_keeping(deduplicated_flights(typed), ["Year", "UniqueCarrier", "Origin", "Dest"]).select(*{*MONTH, *columns, *keep})
+    clean = clean_flights_keeping(deduplicated_flights(typed), ["Year", "UniqueCarrier", "Origin", "Dest"])
+    rows = write_table(clean.select(*dict.fromkeys([*MONTH, *columns, *keep])), "monthly-flights")
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
     months = rows.groupBy(*MONTH).agg(
         F.count(F.lit(1)).alias("n"),
