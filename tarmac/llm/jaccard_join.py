@@ -5,7 +5,8 @@ The exact join runs in three steps.
 1. Where two sets could meet. Sets of similar size are cut into the same
    number of segments by token hash. Similar sets differ in so few tokens that
    at least one segment must be equal, so sets are routed by the content of
-   their segments. Sets that meet nowhere have no partner.
+   their segments. Sets that meet nowhere, or in fewer segments
+   than similar sets share, have no partner.
 2. Signature trees. Sets that met and whose token histograms are close enough,
    directly or through others, form a family.
    A tree of OR-combined bitmaps and size ranges per family finds the similar
@@ -29,7 +30,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.graph import connected_components
@@ -79,8 +80,10 @@ class Segments:
 
     A set of ``size`` tokens differs from one at least as large in at most
     ``size * (100 - percent) / percent`` tokens. With ``spare + 1`` more segments
-    than that, at least ``spare + 1`` are equal. If all of these are empty, both
-    sets have that many empty segments; only then do empty segments count.
+    than that, at least ``spare + 1`` are equal. If all of these are empty, each
+    of the sets has as many empty segments as its own size leaves equal; only
+    then do empty segments count. They are the same in all sets, so where they
+    count too often, unrelated sets meet.
     """
 
     def __init__(self, percent: int):
@@ -95,22 +98,31 @@ class Segments:
             if self.starts[k] <= size and self.starts[k + 1] > smallest:
                 yield k, self.starts[k + 1] - 1
 
-    def keys(self, tokens: np.ndarray) -> np.ndarray:
-        found = [np.zeros(0, np.uint64)]
+    def _cuts(self, tokens: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+        """Per size class its number, its segments, how many of these similar sets share, and each token's hash and segment."""
         for number, largest in self._classes(len(tokens)):
             differ = largest * (100 - self.percent) // self.percent
             if not differ:
                 continue  # only equal sets are similar here
             spare = max(1, differ // 8)
             count = differ + 1 + spare
-            sums, sizes = np.zeros(count, np.uint64), np.zeros(count, np.int64)
             spread = mix(tokens + np.uint64(number))
-            at = (spread % np.uint64(count)).astype(np.int64)
+            equal = count - min(differ, len(tokens) * (100 - self.percent) // self.percent)
+            yield number, count, equal, spread, (spread % np.uint64(count)).astype(np.int64)
+
+    def shared(self, tokens: np.ndarray) -> int:
+        """How many segments with tokens a similar set has in common with this one, at least."""
+        return max(1, min((equal - np.count_nonzero(np.bincount(at, minlength=count) == 0) for _, count, equal, _, at in self._cuts(tokens)), default=1))
+
+    def keys(self, tokens: np.ndarray) -> np.ndarray:
+        found = [np.zeros(0, np.uint64)]
+        for number, count, equal, spread, at in self._cuts(tokens):
+            sums, sizes = np.zeros(count, np.uint64), np.zeros(count, np.int64)
             np.add.at(sums, at, spread)
             np.add.at(sizes, at, 1)
             keys = mix(sums + np.arange(count, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(number << 40))
             full = sizes > 0
-            found.append(keys if np.count_nonzero(~full) > spare else keys[full])
+            found.append(keys if np.count_nonzero(~full) >= equal else keys[full])
         return np.concatenate(found)
 
 
@@ -142,7 +154,12 @@ def _possible_links(starts: np.ndarray, end: int, sizes: np.ndarray, shapes: np.
 
 
 def _families(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """(node, component) of the sets that may be similar to another set they meet in some segment."""
+    """(node, component) of the sets that may be similar to another set they meet in enough segments.
+
+    All pairs of a small segment are looked at and counted. A large one holds
+    something common; it only joins sets with so many large segments that
+    they could meet a similar set in these alone.
+    """
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments, seen = Segments(percent), set()
@@ -167,7 +184,11 @@ def _families(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
     docs.sparkSession.catalog.dropTempView(view)
     met = write_table(met.where("before != set_id OR after != set_id").drop("after"), "segments")
     large = met.where("far_before IS NOT NULL").select("segment").distinct()
-    chained = met.where("before != set_id").join(large, "segment", "left_semi").select(F.col("before").alias("a"), F.col("set_id").alias("b"))
+    common = write_table(met.select("segment", "set_id").join(large, "segment", "left_semi").distinct(), "large-segments")
+    counts = common.groupBy("set_id").agg(F.count("segment").alias("large"))
+    sets = sets.join(counts, "set_id", "left").withColumn("small", (F.col("shared") - F.coalesce("large", F.lit(0))).cast("int"))
+    beside = F.lag("set_id").over(Window.partitionBy("segment").orderBy("set_id"))
+    chained = common.join(sets.where("small <= 0").select("set_id"), "set_id").select(beside.alias("a"), F.col("set_id").alias("b")).where("a IS NOT NULL")
     met = met.select("segment", "set_id").join(large, "segment", "left_anti")
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,12 +206,14 @@ def _families(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
             rest = rows.slice(end).to_batches()[0] if end < len(segment) else None
             ids, sizes = rows["set_id"].to_numpy()[:end], rows["tokens"].to_numpy()[:end]
             shapes = np.frombuffer(b"".join(rows["histogram"].slice(0, end).to_pylist()), np.uint8).reshape(end, HISTOGRAM)
-            found = _possible_links(starts[starts < end], end, sizes, shapes, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
+            a, b = _possible_links(starts[starts < end], end, sizes, shapes, percent).T
+            small = rows["small"].to_numpy()[:end]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(np.maximum(small[a], small[b]))], names=["a", "b", "small"])
 
-    shaped = met.join(sets.select("set_id", "tokens", "histogram"), "set_id").select("segment", "set_id", "tokens", "histogram")
-    compared = shaped.repartition("segment").sortWithinPartitions("segment", "set_id").mapInArrow(possible, "a long, b long")
-    return connected_components(compared.union(chained))
+    shaped = met.join(sets.select("set_id", "tokens", "histogram", "small"), "set_id").select("segment", "set_id", "tokens", "histogram", "small")
+    compared = shaped.repartition("segment").sortWithinPartitions("segment", "set_id").mapInArrow(possible, "a long, b long, small int")
+    often = compared.groupBy("a", "b").agg(F.count("small").alias("met"), F.max("small").alias("small")).where("met >= small")
+    return connected_components(often.select("a", "b").union(chained))
 
 
 def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
@@ -230,17 +253,19 @@ def jaccard_components(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFr
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = Segments(percent)
         for batch in batches:
             for c in chunks(batch["text"]):
                 sets = ngram_sets(c, n)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(c.first, c.size), pa.array([len(s) for s in sets], pa.int64()), pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                     pa.array([token_histogram(s) for s in sets], pa.binary())], names=["doc_id", "n_shingles", "set_id", "histogram"])
+                     pa.array([token_histogram(s) for s in sets], pa.binary()), pa.array([segments.shared(s) for s in sets], pa.int32())],
+                    names=["doc_id", "n_shingles", "set_id", "histogram", "shared"])
 
-    measured = write_table(docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_id long, histogram binary"), "ngram-sets")
-    sets = measured.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("tokens"), F.first("histogram").alias("histogram"))
+    measured = write_table(docs.mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_id long, histogram binary, shared int"), "ngram-sets")
+    sets = measured.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("tokens"), F.first("histogram").alias("histogram"), F.max("shared").alias("shared"))
     families = _families(docs, sets, n, percent).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-    members = write_table(sets.drop("histogram").join(families, "set_id"), "families")
+    members = write_table(sets.drop("histogram", "shared").join(families, "set_id"), "families")
     components = connected_components(_links(join_small(docs, members, "doc_id", max_rows=4_000_000), n, percent))
     linked = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     first = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -20,3 +20,21 @@ def test_only_small_segments_are_compared_in_a_task(spark, monkeypatch):
     found = {r.doc_id: r.component_id for r in jaccard_join.jaccard_components(docs).collect()}
     assert found == {**dict.fromkeys(range(150), 0), 900: 900}
     assert largest.value == 0
+
+
+def test_common_passages_do_not_make_a_family(spark, monkeypatch):
+    # Texts made up for the test: each has words of its own around passages that all of them share.
+    passages = [" ".join(f"common{p}x{k}" for k in range(6)) for p in range(12)]
+    docs = [(i, " ".join(f"{p} " + " ".join(f"own{i}x{n}x{k}" for k in range(8)) for n, p in enumerate(passages))) for i in range(3000)]
+    docs += [(10_000 + i, f"{text} more") for i, text in docs[:3]]
+    held, links = [], jaccard_join._links
+
+    def counted(members, *rest):
+        held.append(members.count())
+        return links(members, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.jaccard_components(table).collect()}
+    assert found == {i: i % 10_000 for i, _ in docs}
+    assert held == [6]
