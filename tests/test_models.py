@@ -86,6 +86,19 @@ def test_fm_prediction_is_the_formula(spark, small):
         assert abs(w0 + w @ x + pair - r.prediction) < 1e-9
 
 
+def test_fm_fit_equals_sparks_without_a_pass_per_round(spark, small, monkeypatch):
+    rows = models.pca_rows(typed_flights(spark, small)).cache()
+    estimator, rounds = models.FMRegressor, []
+    monkeypatch.setattr(models, "FMRegressor", lambda **given: rounds.append(given["maxIter"]) or estimator(**given))
+    model = models.fit_factorization_machine(rows)
+    fitted, scaled = model.stages[-1], model.transform(rows).drop("prediction")
+    wanted = estimator(featuresCol="features", labelCol="ArrDelay", factorSize=8, stepSize=0.001, seed=models.SEED).fit(scaled)
+    assert rounds == [0]
+    assert fitted.intercept == pytest.approx(wanted.intercept, rel=1e-7)
+    assert np.allclose(fitted.linear.toArray(), wanted.linear.toArray(), rtol=1e-7, atol=1e-9)
+    assert np.allclose(fitted.factors.toArray(), wanted.factors.toArray(), rtol=1e-7, atol=1e-9)
+
+
 def test_solve_normal_rank_deficient():
     rng = np.random.default_rng(0)
     a = rng.normal(size=(50, 3))
