@@ -51,6 +51,23 @@ def test_tree_laws(split):
     assert fitted.depth <= 5 and fitted.numNodes <= 2 ** (fitted.depth + 1) - 1
 
 
+def test_a_tree_fit_keeps_its_rows(split, monkeypatch):
+    train, test, make, kept = training_rows(split), held_out_rows(split), models.tree_estimator, []
+
+    def watched(kind, **params):
+        estimator = make(kind, **params)
+        fit = estimator.fit
+        estimator.fit = lambda rows: kept.append(rows.is_cached) or fit(rows)
+        return estimator
+
+    wanted = models.fit_pipeline(models.settled(train), models.feature_set("X2"), make("rf", num_trees=3), scaled=True)
+    monkeypatch.setattr(models, "tree_estimator", watched)
+    got = models.fit_tree(train, "X2", "rf", num_trees=3)
+    assert kept == [True]
+    scored = [models.predictions(m, test).orderBy("src_file", "src_line").collect() for m in (got, wanted)]
+    assert scored[0] == scored[1]
+
+
 def test_boosting_beats_mean(split):
     train = training_rows(split)
     model = models.fit_tree(train, "X1", "gbt")
