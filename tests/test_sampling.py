@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tarmac.operators import sampling
+from tarmac.plans import study
 from tarmac.plans.study import clean_table
 
 
@@ -80,3 +81,10 @@ def test_fraction_sample_independent_of_partitioning(clean):
     a = sampling.fraction_sample(clean, 0.25).select(key).collect()
     b = sampling.fraction_sample(clean.repartition(9), 0.25).select(key).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_lines_are_cleaned_and_split_in_one_pass(spark, small, monkeypatch):
+    written, write = [], study.reuse_or_write
+    monkeypatch.setattr(study, "reuse_or_write", lambda spark, name, *rest: written.append(name) or write(spark, name, *rest))
+    assert study.persisted_split(spark, small, train_pct=61).count() == study.clean_table(spark, small).count()
+    assert written == ["split"]
