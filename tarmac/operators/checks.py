@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import lenient_int
 from tarmac.operators.cleaning import NUMERIC_COLUMNS
+from tarmac.operators.history import deduplicated_flights
 from tarmac.operators.joins import join_small
 from tarmac.storage import new_path
 
@@ -52,7 +53,7 @@ def quarantine_flights(raw: DataFrame, airports: DataFrame, path: str | None = N
     spark, path = raw.sparkSession, path or new_path(raw.sparkSession, "checked-lines")
     types = {f.name: f.dataType for f in raw.schema.fields}
     found = line_reasons({c: lenient_int(c, types[c]) for c in NUMERIC_COLUMNS})
-    lines = raw.dropDuplicates(["src_file", "src_line"])
+    lines = deduplicated_flights(raw)
     codes = airports.where("iata IS NOT NULL").select("iata").distinct()
     for c in ("Origin", "Dest"):
         lines = join_small(lines, codes.select(F.col("iata").alias(c), F.lit(True).alias(f"_known_{c}")), c, "left")

@@ -16,10 +16,23 @@ from tarmac.storage import write_table
 # Tail numbers that name no aircraft.
 NO_AIRCRAFT = ["0", "UNKNOW"]
 
+#: Delivered lines that a task sorts at most, so that its memory doesn't grow with the table.
+LINES_PER_TASK = 500_000
+
+
+def _dealt(rows: DataFrame, n_lines: int, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` to as many partitions as ``n_lines`` lines ask for."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_lines // LINES_PER_TASK)), *keys)
+
 
 def deduplicated_flights(typed: DataFrame) -> DataFrame:
-    """One row per delivered line."""
-    return typed.dropDuplicates(["src_file", "src_line"])
+    """One row per delivered line.
+
+    Lines are dealt out before copies are dropped: few have one, so looking for
+    copies in each input file first would only sort all of it in memory.
+    """
+    key = ["src_file", "src_line"]
+    return _dealt(typed, typed.count(), *key).dropDuplicates(key)
 
 
 def carrier_delay_profile(typed: DataFrame, carriers: DataFrame) -> DataFrame:

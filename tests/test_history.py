@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.operators import tuning
+from tarmac.operators import history, tuning
 from tarmac.operators.cleaning import type_raw_flights
 from tarmac.plans import csv_study, duckdb_sql, jobs
 from tarmac.sources.flights import flights_from_lines, read_flights_csv
@@ -30,6 +30,14 @@ def test_history_keys_are_unique_in_odd_tables(spark, odd):
     assert history.where("route_n > origin_n").count() == 0
 
 
+def test_lines_are_dealt_out_by_their_number_before_copies_are_dropped(spark, small, monkeypatch):
+    monkeypatch.setattr(history, "LINES_PER_TASK", 100)
+    typed = jobs.load_raw_flights(spark, small)
+    found = history.deduplicated_flights(typed.union(typed))
+    assert found.rdd.getNumPartitions() >= 2 * typed.count() // 100
+    assert found.count() == typed.select("src_file", "src_line").distinct().count()
+
+
 def test_lines_bind_by_their_own_header(spark):
     """Lines made up for the test: two layouts, a quoted comma, a short line and a long one."""
     rows = [
