@@ -13,10 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.cleaning import clean_flights_keeping
+from tarmac.functions.columns import route_key
+from tarmac.operators.cleaning import clean_flights_keeping, is_complete
 from tarmac.operators.features import LABEL, daypart
 from tarmac.operators.fixed_effects import design_columns, encoded_ols_metrics, solve_normal
-from tarmac.operators.history import deduplicated_flights, delay_history_features, inbound_delay_features
+from tarmac.operators.history import deduplicated_flights, inbound_flights, with_delay_history
 from tarmac.operators.stats import regression_metrics
 from tarmac.storage import write_table
 
@@ -85,12 +86,18 @@ def forecast_error_profile(typed: DataFrame) -> DataFrame:
 
 
 def forecast_rows(typed: DataFrame) -> DataFrame:
-    """Clean flights with their year and what is known before departure; unknown delays count as 0."""
-    key = ["src_file", "src_line"]
-    clean = clean_flights_keeping(deduplicated_flights(typed), ["Year"])
-    past = delay_history_features(typed).join(inbound_delay_features(typed), key)
+    """Clean flights with their year and what is known before departure; unknown delays count as 0.
+
+    The flights are dealt out once to find their inbound flights, and take along what the forecasts use.
+    """
+    key, used = ["src_file", "src_line"], ["DepDelay", "TaxiOut", "Distance"]
+    flights = inbound_flights(typed, [*map(F.col, used), route_key().alias("OrigDest"), is_complete().alias("complete")])
+    clean = flights.where("kept.complete").select(
+        *key, "Year", "Month", "DayofMonth", "Origin", "kept.OrigDest", LABEL, *(f"kept.{c}" for c in used),
+        F.col("time").alias("CRSDepTime"), F.col("inbound.ArrDelay").alias("inbound_delay"),
+    )
     delays = ["origin_avg_delay", "route_avg_delay", "inbound_delay"]
-    return clean.join(past, key).select(
+    return with_delay_history(write_table(clean, "inbound-delays")).select(
         *key, "Year", LABEL, "DepDelay", "TaxiOut", "Distance",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in delays],
         daypart("CRSDepTime").cast("int").alias("HotCRSCatDepTime"),

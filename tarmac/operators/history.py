@@ -75,52 +75,56 @@ def delay_history_features(typed: DataFrame) -> DataFrame:
 
     Flights are summed per day first; running totals then pass over days, not flights.
     """
-    day = F.col("Year") * 10_000 + F.col("Month") * 100 + F.col("DayofMonth")
-    rows = clean_flights_keeping(deduplicated_flights(typed), ["Origin", "Year", "DayofMonth"]).select(
-        "src_file", "src_line", "Origin", "OrigDest", "ArrDelay", day.alias("day")
-    )
-    out = rows
-    for key, name in (("Origin", "origin"), ("OrigDest", "route")):
-        earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        days = rows.groupBy(key, "day").agg(F.count(F.lit(1)).alias("n"), F.sum("ArrDelay").alias("total"))
+    rows = clean_flights_keeping(deduplicated_flights(typed), ["Origin", "Year", "DayofMonth"])
+    return with_delay_history(rows).select("src_file", "src_line", "origin_n", "origin_avg_delay", "route_n", "route_avg_delay")
+
+
+def with_delay_history(rows: DataFrame) -> DataFrame:
+    """Clean flights, each line once, with the columns that :func:`delay_history_features` adds."""
+    out = rows = rows.withColumn("_day", F.col("Year") * 10_000 + F.col("Month") * 100 + F.col("DayofMonth"))
+    # Routes come first: their table is the one that may be too large to broadcast.
+    for key, name in (("OrigDest", "route"), ("Origin", "origin")):
+        earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+        days = rows.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("n"), F.sum("ArrDelay").alias("total"))
         past = days.select(
-            key, "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(f"{name}_n"),
+            key, "_day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(f"{name}_n"),
             (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias(f"{name}_avg_delay"),
         )
-        out = out.join(past, [key, "day"])
-    return out.select("src_file", "src_line", "origin_n", "origin_avg_delay", "route_n", "route_avg_delay")
+        out = join_small(out, write_table(past, f"{name}-days"), [key, "_day"], max_rows=2_000_000)
+    return out.drop("_day")
 
 
 def _minutes(clock: Column) -> Column:
     return F.floor(clock / 100).cast("int") * 60 + clock % 100
 
 
-def inbound_flights(typed: DataFrame) -> DataFrame:
+def inbound_flights(typed: DataFrame, keep: list[Column] = ()) -> DataFrame:
     """Every flown flight with ``inbound``: the flight that brought its aircraft in on the same day, or null.
 
     Each flight is a departure at one airport and, if it arrived, an arrival at
     another. Per aircraft, day and airport, a departure takes the last scheduled
     arrival up to its own time. Flights without a known aircraft take none.
+    Copies of a line meet there too, and only the first is kept. ``keep`` names
+    further columns, which come as the struct ``kept``, with the flight's date.
     """
-    flights = flown(deduplicated_flights(typed))
-    key = ["src_file", "src_line"]
+    key, group = ["src_file", "src_line"], ["TailNum", "Year", "Month", "DayofMonth", "airport"]
     known = F.col("TailNum").isNotNull() & ~F.col("TailNum").isin(NO_AIRCRAFT)
-    departure = F.struct(F.col("Origin").alias("airport"), F.col("CRSDepTime").alias("time"), F.lit(1).alias("leaves"))
-    arrival = F.struct(F.col("Dest").alias("airport"), F.col("CRSArrTime").alias("time"), F.lit(0).alias("leaves"))
-    arrived = F.col("ArrDelay").isNotNull() & (F.col("CRSArrTime") > F.col("CRSDepTime"))
-    events = flights.where(known).select(
-        *key, "TailNum", "Year", "Month", "DayofMonth", "ArrDelay",
-        F.inline(F.when(arrived, F.array(departure, arrival)).otherwise(F.array(departure))),
-    )
-    so_far = (
-        Window.partitionBy("TailNum", "Year", "Month", "DayofMonth", "airport")
-        .orderBy("time", "leaves", *key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kept = F.struct(*(keep or [F.lit(0)]))
+    departure = F.struct(F.col("Origin").alias("airport"), F.col("CRSDepTime").alias("time"), F.lit(1).alias("leaves"), kept.alias("kept"))
+    arrival = F.struct(F.col("Dest").alias("airport"), F.col("CRSArrTime").alias("time"), F.lit(0).alias("leaves"),
+                       F.when(F.lit(False), kept).alias("kept"))
+    arrived = known & F.col("ArrDelay").isNotNull() & (F.col("CRSArrTime") > F.col("CRSDepTime"))
+    events = flown(typed).select(
+        *key, *group[:-1], "ArrDelay", F.inline(F.when(arrived, F.array(departure, arrival)).otherwise(F.array(departure))),
     )
-    landed = F.struct(*key, "ArrDelay", "time")
-    found = events.withColumn("inbound", F.last(F.when(F.col("leaves") == 0, landed), ignorenulls=True).over(so_far)).where("leaves = 1")
-    columns = [*key, F.col("airport").alias("Origin"), "ArrDelay", "time", "inbound"]
-    alone = flights.where(~known).withColumnsRenamed({"Origin": "airport", "CRSDepTime": "time"})
-    return found.select(*columns).unionByName(alone.withColumn("inbound", F.lit(None).cast(found.schema["inbound"].dataType)).select(*columns))
+    in_order = Window.partitionBy(*group).orderBy("time", "leaves", *key)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    landed, line = F.struct(*key, "ArrDelay", "time"), F.struct("leaves", *key)
+    found = _dealt(events, typed.count(), *group).select(
+        "*", F.last(F.when(F.col("leaves") == 0, landed), ignorenulls=True).over(so_far).alias("inbound"),
+        line.eqNullSafe(F.lag(line).over(in_order)).alias("copy"),
+    ).where("leaves = 1 AND NOT copy")
+    return found.select(*key, F.col("airport").alias("Origin"), "ArrDelay", "time", "inbound", *([*group[1:-1], "kept"] if keep else []))
 
 
 def inbound_delay_features(typed: DataFrame) -> DataFrame:
