@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.operators import history, tuning
+from tarmac.operators import forecast, history, tuning
 from tarmac.operators.cleaning import type_raw_flights
 from tarmac.plans import csv_study, duckdb_sql, jobs
 from tarmac.sources.flights import flights_from_lines, read_flights_csv
@@ -38,6 +38,17 @@ def test_lines_are_dealt_out_by_their_number_before_copies_are_dropped(spark, sm
     assert found.count() == typed.select("src_file", "src_line").distinct().count()
 
 
+def test_copies_have_one_inbound_flight(spark, small):
+    typed = jobs.load_raw_flights(spark, small)
+    once, twice = (sorted(map(str, history.inbound_flights(t).collect())) for t in (typed, typed.union(typed)))
+    assert once == twice
+
+
+def test_forecasts_do_not_join_flights_by_line(spark, small, capsys):
+    forecast.forecast_rows(jobs.load_raw_flights(spark, small)).explain()
+    assert "hashpartitioning(src_file" not in capsys.readouterr().out
+
+
 def test_lines_bind_by_their_own_header(spark):
     """Lines made up for the test: two layouts, a quoted comma, a short line and a long one."""
     rows = [
