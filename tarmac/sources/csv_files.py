@@ -26,7 +26,7 @@ def _layouts(spark: SparkSession, path: str | list[str]) -> dict[tuple[tuple[str
     lines = spark.read.text(path).where("value != ''").select(
         "value", F.col("_metadata.file_path").alias("file"), F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
     )
-    odd_quotes = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    odd_quotes = F.contains("value", F.lit('"')) & ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1)
     files = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.max(odd_quotes).alias("long"))
     found = defaultdict(list)
     for file in files.orderBy("file").collect():

@@ -2,6 +2,8 @@
 
 
 from tarmac.functions.columns import abs_pct_error, daypart, key_hash32, lenient_int, scheduled_speed
+from tarmac.operators.cleaning import type_raw_flights
+from tarmac.sources.flights import RAW_COLUMNS
 
 
 def test_lenient_int(spark):
@@ -11,6 +13,13 @@ def test_lenient_int(spark):
     assert got == [None, 12, 12, -25, None, None, None, 7, 3, 0, None, None]
 
 
+def test_lines_are_parsed_by_methods_that_the_jvm_compiles(spark, small):
+    """The JVM compiles no method of over 8,000 bytes; Spark tells the size of those it generates for a whole stage."""
+    typed = type_raw_flights(spark.read.schema(", ".join(f"{c} string" for c in RAW_COLUMNS)).parquet(f"{small}/flights.parquet"))
+    plan = typed._jdf.queryExecution().debug().codegenToSeq()
+    assert all(plan.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(plan.size()))
+
+
 def test_scheduled_speed(spark):
     rows = [(23, 40), (100, 0), (100, -50), (0, 10), (1, 3), (2, 3), (None, 5)]
     df = spark.createDataFrame(rows, "Distance int, CRSElapsedTime int")
