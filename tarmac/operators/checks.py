@@ -21,14 +21,17 @@ def _any(conditions: list[Column]) -> Column:
     return reduce(Column.__or__, conditions)
 
 
-def line_reasons(number: dict[str, Column]) -> dict[str, Column]:
+def _calendar_day(number: dict[str, Column]) -> Column:
+    return F.format_string("%04d-%02d-%02d", *(number[c] for c in ("Year", "Month", "DayofMonth"))).try_cast("date")
+
+
+def line_reasons(number: dict[str, Column], day: Column) -> dict[str, Column]:
     """Each reason to doubt a line, but for its codes, with its condition on the parsed ``number`` of each column.
 
     A comparison that lacks a value is null, which counts as no reason.
     """
     text = lambda c: F.trim(F.col(c).cast("string"))
     long = {c: n.cast("long") for c, n in number.items()}
-    day = F.format_string("%04d-%02d-%02d", *(number[c] for c in ("Year", "Month", "DayofMonth"))).try_cast("date")
     dated = number["Year"].isNotNull() & number["Month"].isNotNull() & number["DayofMonth"].isNotNull()
     return {
         "number": _any([number[c].isNull() & ~text(c).isin("", "NA") for c in NUMERIC_COLUMNS]),
@@ -52,12 +55,15 @@ def quarantine_flights(raw: DataFrame, airports: DataFrame, path: str | None = N
     """
     spark, path = raw.sparkSession, path or new_path(raw.sparkSession, "checked-lines")
     types = {f.name: f.dataType for f in raw.schema.fields}
-    found = line_reasons({c: lenient_int(c, types[c]) for c in NUMERIC_COLUMNS})
+    # Several reasons use the same numbers, so these are parsed first, once.
+    numbers = {c: lenient_int(c, types[c]) for c in NUMERIC_COLUMNS}
+    found = line_reasons({c: F.col(f"_{c}") for c in NUMERIC_COLUMNS}, F.col("_day"))
     lines = deduplicated_flights(raw)
     codes = airports.where("iata IS NOT NULL").select("iata").distinct()
     for c in ("Origin", "Dest"):
         lines = join_small(lines, codes.select(F.col("iata").alias(c), F.lit(True).alias(f"_known_{c}")), c, "left")
     found["airport"] = _any([F.col(c).isNotNull() & F.col(f"_known_{c}").isNull() for c in ("Origin", "Dest")])
+    lines = lines.withColumns({f"_{c}": n for c, n in numbers.items()} | {"_day": _calendar_day(numbers)})
     reasons = F.array_compact(F.array(*(F.when(condition, F.lit(name)) for name, condition in found.items())))
     checked = lines.withColumn("reasons", reasons).select(
         *raw.columns, "reasons", F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted").alias("lines")
